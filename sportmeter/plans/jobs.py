@@ -22,7 +22,7 @@ from sportmeter.operators import survey as srv
 from sportmeter.operators.interest import search_interest_long as interest_long
 from sportmeter.plans import indexes as idx
 from sportmeter.plans.inputs import Inputs
-from sportmeter.session import run_folder
+from sportmeter.session import materialized, run_folder
 from sportmeter.sources import sinks
 from sportmeter.sources.messages import message_rejects as rejects_of
 
@@ -411,7 +411,7 @@ def index_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
 def frozen_scale_index(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the four total scalers on the reference week, store the bounds, score every day."""
     i = Inputs(spark, folder)
-    totals = idx.daily_totals(i.access_documents(), i.activity_summaries())
+    totals = materialized(idx.daily_totals(i.access_documents(), i.activity_summaries()), "totals")
     out = os.path.join(run_folder(spark, "scalers"), "bounds")
     sinks.write_table(idx.fit_reference_bounds(totals, *REFERENCE_WEEK), out)
     return idx.frozen_scale_index(totals, spark.read.parquet(out))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -36,6 +36,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute `df` once into a table in the shared folder and return that table.
+
+    Used for small aggregates that a job reads more than once (a table joined to its own
+    statistics, say): the expensive plan below them then runs once, and the lineage is cut, so
+    the loss of an executor later in the job does not recompute it.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_session(app: str = "sportmeter", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs rely on: UTC clock, adaptive execution, no web UI."""
@@ -48,6 +60,7 @@ def build_session(app: str = "sportmeter", master: str | None = None, shuffle_pa
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

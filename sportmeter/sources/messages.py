@@ -53,6 +53,30 @@ def _parsed_ok(body: Column, value: Column) -> Column:
     return body.isNotNull() & body[CORRUPT_FIELD].isNull() & _object_text(value)
 
 
+def spread_for_parsing(messages: DataFrame) -> DataFrame:
+    """Spread the raw text over all cores when the scan yields fewer splits than cores.
+
+    Parsing is CPU-bound and one Parquet row group is one split, so a small table written as a
+    single row group would be parsed by one task. A large table has far more splits than cores
+    and is left as it is, so it is never shuffled before parsing.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """Pass rows through a generator so later filters cannot be pushed into the parse.
+
+    A filter above a projection is normally rewritten to reference the projected expressions
+    directly. For the parsed message that would copy `from_json` into every reference of the
+    validity predicate, and filters do not share common subexpressions, so each message would be
+    parsed a dozen times. A generator's output cannot be substituted, so the parse runs once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def decode_activity_messages(messages: DataFrame) -> DataFrame:
     """Parse activity messages; adds the body fields, `day` and a boolean `valid`.
 
@@ -61,7 +85,7 @@ def decode_activity_messages(messages: DataFrame) -> DataFrame:
     absent. Extra fields are ignored. An unknown activity type is still valid.
     """
     body = F.from_json(F.col("value"), ACTIVITY_BODY, _JSON_OPTIONS)
-    parsed = messages.withColumn("_b", body)
+    parsed = spread_for_parsing(messages).withColumn("_b", body)
     b = F.col("_b")
     elements_ok = F.forall(
         b["activity"], lambda e: e.isNotNull() & e["device"].isNotNull() & e["quantity"].isNotNull()
@@ -89,7 +113,7 @@ def decode_activity_messages(messages: DataFrame) -> DataFrame:
         & F.forall(typed["activity"], lambda e: _is_json_string(e["device"]))
     )
     valid = structural & F.when(suspicious, strings_ok).otherwise(F.lit(True))
-    return parsed.select(
+    return _materialised(parsed.select(
         "*",
         b["timestamp"].alias("timestamp"),
         b["city_code"].alias("city_code"),
@@ -98,7 +122,7 @@ def decode_activity_messages(messages: DataFrame) -> DataFrame:
         b["activity"].alias("activity"),
         day_from_epoch(b["timestamp"]).alias("day"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
-    ).drop("_b")
+    ).drop("_b"))
 
 
 def decode_access_messages(messages: DataFrame) -> DataFrame:
@@ -108,7 +132,7 @@ def decode_access_messages(messages: DataFrame) -> DataFrame:
     a string, null or absent; `accesses` a number (12 and 12.0 both mean 12.0), null or absent.
     """
     body = F.from_json(F.col("value"), ACCESS_BODY, _JSON_OPTIONS)
-    parsed = messages.withColumn("_b", body)
+    parsed = spread_for_parsing(messages).withColumn("_b", body)
     b = F.col("_b")
     structural = (
         _parsed_ok(b, F.col("value"))
@@ -125,7 +149,7 @@ def decode_access_messages(messages: DataFrame) -> DataFrame:
         typed["region"].isNull() | _is_json_string(typed["region"]) | (F.schema_of_variant(typed["region"]) == "VOID")
     )
     valid = structural & F.when(suspicious, strings_ok).otherwise(F.lit(True))
-    return parsed.select(
+    return _materialised(parsed.select(
         "*",
         b["timestamp"].alias("timestamp"),
         b["city_code"].alias("city_code"),
@@ -135,7 +159,7 @@ def decode_access_messages(messages: DataFrame) -> DataFrame:
         b["accesses"].alias("accesses"),
         day_from_epoch(b["timestamp"]).alias("day"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
-    ).drop("_b")
+    ).drop("_b"))
 
 
 def valid_activity_messages(messages: DataFrame) -> DataFrame:
