@@ -66,6 +66,11 @@ def spread_for_parsing(messages: DataFrame) -> DataFrame:
     return messages
 
 
+def _envelope(keep_text: bool) -> list[str]:
+    cols = ["kafka_partition", "kafka_offset", "broker_ts"]
+    return cols + ["value"] if keep_text else cols
+
+
 def _materialised(df: DataFrame) -> DataFrame:
     """Pass rows through a generator so later filters cannot be pushed into the parse.
 
@@ -77,8 +82,10 @@ def _materialised(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def decode_activity_messages(messages: DataFrame) -> DataFrame:
-    """Parse activity messages; adds the body fields, `day` and a boolean `valid`.
+def decode_activity_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Parse activity messages into the envelope position, the body fields, `day` and `valid`.
+
+    The raw `value` is carried on only with `keep_text`, for the rejects table.
 
     Required: numeric timestamp, integer city_code, string type and an array `activity` whose
     elements each have a string device and an integer quantity. `region` may be a string, null or
@@ -114,7 +121,7 @@ def decode_activity_messages(messages: DataFrame) -> DataFrame:
     )
     valid = structural & F.when(suspicious, strings_ok).otherwise(F.lit(True))
     return _materialised(parsed.select(
-        "*",
+        *_envelope(keep_text),
         b["timestamp"].alias("timestamp"),
         b["city_code"].alias("city_code"),
         b["type"].alias("type"),
@@ -122,11 +129,13 @@ def decode_activity_messages(messages: DataFrame) -> DataFrame:
         b["activity"].alias("activity"),
         day_from_epoch(b["timestamp"]).alias("day"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
-    ).drop("_b"))
+    ))
+
 
+def decode_access_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Parse facility-access messages into the envelope position, the body fields, `day` and `valid`.
 
-def decode_access_messages(messages: DataFrame) -> DataFrame:
-    """Parse facility-access messages; adds the body fields, `day` and a boolean `valid`.
+    The raw `value` is carried on only with `keep_text`, for the rejects table.
 
     Required: numeric timestamp, integer city_code, integer id and string typology. `region` may be
     a string, null or absent; `accesses` a number (12 and 12.0 both mean 12.0), null or absent.
@@ -150,7 +159,7 @@ def decode_access_messages(messages: DataFrame) -> DataFrame:
     )
     valid = structural & F.when(suspicious, strings_ok).otherwise(F.lit(True))
     return _materialised(parsed.select(
-        "*",
+        *_envelope(keep_text),
         b["timestamp"].alias("timestamp"),
         b["city_code"].alias("city_code"),
         b["id"].alias("id"),
@@ -159,7 +168,7 @@ def decode_access_messages(messages: DataFrame) -> DataFrame:
         b["accesses"].alias("accesses"),
         day_from_epoch(b["timestamp"]).alias("day"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
-    ).drop("_b"))
+    ))
 
 
 def valid_activity_messages(messages: DataFrame) -> DataFrame:
@@ -180,7 +189,7 @@ def valid_access_messages(messages: DataFrame) -> DataFrame:
 
 
 def rejected_messages(decoded: DataFrame, topic: str) -> DataFrame:
-    """Malformed messages of a decoded topic, with their original text."""
+    """Malformed messages of a topic decoded with `keep_text`, with their original text."""
     return decoded.where(~F.col("valid")).select(
         F.lit(topic).alias("topic"), "kafka_partition", "kafka_offset", "broker_ts", "value"
     )
@@ -191,7 +200,7 @@ def message_rejects(activity_messages: DataFrame, access_messages: DataFrame) ->
 
     Malformed messages are rare, so removing stored copies shuffles only a handful of rows.
     """
-    rejects = rejected_messages(decode_activity_messages(activity_messages), ACTIVITY_TOPIC).unionByName(
-        rejected_messages(decode_access_messages(access_messages), ACCESS_TOPIC)
+    rejects = rejected_messages(decode_activity_messages(activity_messages, keep_text=True), ACTIVITY_TOPIC).unionByName(
+        rejected_messages(decode_access_messages(access_messages, keep_text=True), ACCESS_TOPIC)
     )
     return rejects.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])

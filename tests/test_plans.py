@@ -7,6 +7,7 @@ import os
 import pytest
 
 from sportmeter.plans import jobs
+from sportmeter.plans.inputs import Inputs
 
 
 def _plan(df) -> str:
@@ -28,5 +29,13 @@ def test_message_scan_reads_only_needed_columns(spark, data_root):
 
 
 def test_upsert_aggregates_partially_before_the_shuffle(spark, data_root):
-    plan = _plan(jobs.activity_index_frame(spark, os.path.join(data_root, "sf0.001")))
-    assert "partial_max_by" in plan and "partial_min_by" in plan
+    inputs = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    for docs in (inputs.activity_summaries(), inputs.access_documents()):
+        plan = _plan(docs)
+        assert "partial_max_by" in plan and "partial_min_by" in plan
+
+
+def test_summaries_do_not_shuffle_reading_arrays(spark, data_root):
+    plan = _plan(Inputs(spark, os.path.join(data_root, "sf0.001")).activity_summaries())
+    shuffled = plan.split("Exchange hashpartitioning")[1]
+    assert "activity" not in shuffled.split("partial_max_by")[1].split("\n")[0]
