@@ -349,6 +349,37 @@ block("expected", ("municipalities_participation", "baseline"), f"""
 """)
 
 
+_RATED = (("fitness_centre", "1.0 / 3"), ("swimming_pool", "1.0 / 3"), ("stadium", "1.0 / 3"),
+          ("swimming_area", "3.0 / 4"), ("ice_rink", "1.0 / 5"))
+
+
+def _allocation_sql() -> str:
+    keep = {t: f"CASE WHEN n_{t} > 0 THEN 1 - {r} ELSE 1.0 END" for t, r in _RATED}
+    prefix, q = {}, "1.0"
+    for t, _ in _RATED:
+        prefix[t] = q
+        q = f"({q} * ({keep[t]}))"
+    k = " + ".join(f"(CASE WHEN n_{t} > 0 THEN 1 ELSE 0 END)" for t, _ in _RATED)
+    shares = ",\n".join(
+        f"CASE WHEN n_{t} > 0 THEN {r} * {prefix[t]} * spread + qn / ({k}) END AS share_{t}" for t, r in _RATED
+    )
+    counts = ", ".join(f"count(*) FILTER (WHERE typology = '{t}') AS n_{t}" for t, _ in _RATED)
+    pick_share = " ".join(f"WHEN '{t}' THEN share_{t}" for t, _ in _RATED)
+    pick_count = " ".join(f"WHEN '{t}' THEN n_{t}" for t, _ in _RATED)
+    return f"""
+        SELECT p.id, p.municipality, p.typology,
+               CAST(coalesce(floor(round(s.total * (CASE p.typology {pick_share} END)
+                                          / (CASE p.typology {pick_count} END), 6)), 0) AS BIGINT) AS demand
+        FROM sport_places p
+        JOIN (SELECT *, {shares}
+              FROM (SELECT *, pow(q, n) AS qn, (1 - pow(q, n)) / (1 - q) AS spread
+                    FROM (SELECT c.*, m.total, {q} AS q, ceil(ln(0.1) / ln({q})) AS n
+                          FROM (SELECT municipality, {counts} FROM sport_places GROUP BY municipality) c
+                          JOIN (SELECT istat AS municipality, sqrt(population * sporty_pop / 2.0) AS total
+                                FROM municipalities_participation) m USING (municipality)))) s
+          USING (municipality)"""
+
+
 # Queries: name -> (blocks needed, final SELECT).
 QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "geography_dimensions": (("municipalities",), "SELECT * FROM municipalities"),
@@ -384,6 +415,7 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
                {round_even("CASE WHEN population <> 0 THEN facilities / population * 100000 END", 2)} AS ratio
         FROM (SELECT m.region, sum(m.population) AS population, count(*) AS facilities
               FROM sport_places s JOIN municipalities m ON s.municipality = m.istat GROUP BY m.region)"""),
+    "facility_demand_allocation": (("municipalities_participation",), _allocation_sql()),
     "facility_count_by_typology": ((), """
         SELECT municipality, typology, count(*) AS facilities FROM sport_places GROUP BY ALL"""),
     "distinct_facilities": ((), "SELECT DISTINCT municipality, id, typology FROM sport_places"),
