@@ -70,3 +70,18 @@ def keyword_match(c: Column | str, keywords: Sequence[str]) -> Column:
 def address(*parts: Column | str, country: str = "Italy") -> Column:
     """Postal-style lookup address: the parts and the country joined by ', ', NULL parts left out."""
     return F.concat_ws(", ", *[_col(p) for p in parts], F.lit(country))
+
+
+def point(lat: Column | str, lng: Column | str) -> Column:
+    """A point as struct(lat, lng), the coordinates parsed from text; blank text gives NULL."""
+    return F.struct(
+        _col(lat).cast("string").try_cast("double").alias("lat"),
+        _col(lng).cast("string").try_cast("double").alias("lng"),
+    )
+
+
+def point_text(lat: Column | str, lng: Column | str) -> Column:
+    """A point as the text '(lat, lng)', latitude first, for a database point column."""
+    p = point(lat, lng)
+    return F.when(p["lat"].isNotNull() & p["lng"].isNotNull(),
+                  F.concat(F.lit("("), p["lat"].cast("string"), F.lit(", "), p["lng"].cast("string"), F.lit(")")))

@@ -37,3 +37,22 @@ def scan_search_interest(spark: SparkSession, path: str, keywords: Sequence[str]
     )
     df = spark.read.schema(schema).option("header", "true").option("basePath", path).csv(path)
     return df.withColumn("day", F.to_date("day")).select("day", "region", *keywords)
+
+
+REGION_BOUNDARIES = T.StructType([
+    T.StructField("features", T.ArrayType(T.StructType([
+        T.StructField("properties", T.StructType([T.StructField("reg_name", T.StringType())])),
+        T.StructField("geometry", T.StringType()),
+    ]))),
+])
+
+
+def scan_region_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """(reg_name, geometry) from GeoJSON feature collections; geometry stays GeoJSON text.
+
+    Declaring `geometry` as a string makes Spark's JSON reader keep the geometry object as its
+    original JSON text, so it is passed on unchanged.
+    """
+    collections = spark.read.schema(REGION_BOUNDARIES).option("multiLine", "true").json(path)
+    features = collections.select(F.inline("features"))
+    return features.select(F.col("properties.reg_name").alias("reg_name"), "geometry")
