@@ -188,3 +188,23 @@ def accesses_per_100k(total_accesses: DataFrame, population: DataFrame) -> DataF
         "region", "total_accesses", "population",
         per_100k(F.col("total_accesses"), F.col("population")).alias("rate"),
     )
+
+
+def demand_vs_accesses(demand: DataFrame, access_docs: DataFrame) -> DataFrame:
+    """Each facility's allocated daily demand against the accesses it reports per day.
+
+    days_reported counts current access documents with a value; mean_accesses is their mean;
+    utilisation = mean_accesses / demand, NULL when the demand is 0 or nothing was reported.
+    Facilities with no documents are kept with NULL figures.
+    """
+    per_facility = access_docs.groupBy("id").agg(
+        F.count("accesses").alias("days_reported"),
+        F.avg("accesses").alias("mean_accesses"),
+    )
+    joined = demand.join(per_facility, "id", "left")
+    return joined.select(
+        "id", "municipality", "typology", "demand",
+        F.coalesce(F.col("days_reported"), F.lit(0)).alias("days_reported"),
+        "mean_accesses",
+        F.when(F.col("demand") != 0, F.col("mean_accesses") / F.col("demand")).alias("utilisation"),
+    )

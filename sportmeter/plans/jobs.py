@@ -115,6 +115,13 @@ def facility_demand_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return fac.allocate_demand(i.tables.sport_places, i.municipalities_with_participation())
 
 
+def facility_demand_vs_accesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Allocated daily demand of every facility against its reported accesses."""
+    i = Inputs(spark, folder)
+    demand = fac.allocate_demand(i.tables.sport_places, i.municipalities_with_participation())
+    return fac.demand_vs_accesses(demand, i.access_documents())
+
+
 def typology_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return fac.typology_conflicts(i.access_documents(), i.tables.sport_places)

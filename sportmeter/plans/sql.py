@@ -416,6 +416,12 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
         FROM (SELECT m.region, sum(m.population) AS population, count(*) AS facilities
               FROM sport_places s JOIN municipalities m ON s.municipality = m.istat GROUP BY m.region)"""),
     "facility_demand_allocation": (("municipalities_participation",), _allocation_sql()),
+    "facility_demand_vs_accesses": (("municipalities_participation", "access_docs"), f"""
+        SELECT d.id, d.municipality, d.typology, d.demand, coalesce(a.days_reported, 0) AS days_reported,
+               a.mean_accesses, CASE WHEN d.demand <> 0 THEN a.mean_accesses / d.demand END AS utilisation
+        FROM ({_allocation_sql()}) d
+        LEFT JOIN (SELECT id, count(accesses) AS days_reported, avg(accesses) AS mean_accesses
+                   FROM access_docs GROUP BY id) a USING (id)"""),
     "facility_count_by_typology": ((), """
         SELECT municipality, typology, count(*) AS facilities FROM sport_places GROUP BY ALL"""),
     "distinct_facilities": ((), "SELECT DISTINCT municipality, id, typology FROM sport_places"),
