@@ -58,15 +58,18 @@ def participation_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def municipalities_known_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities whose province code is a known province, with the province name."""
     i = Inputs(spark, folder)
     return geo.with_known_province(i.municipalities(), i.provinces())
 
 
 def municipality_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup address of every municipality: name, province, region, country."""
     return geo.municipality_addresses(Inputs(spark, folder).municipalities())
 
 
 def region_name_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    """Every region spelling found in the sources with its canonical region key."""
     t = Inputs(spark, folder).tables
     records = t.municipality_records.where(F.trim("regione") != "").select("regione")
     return geo.region_spellings(
@@ -76,41 +79,49 @@ def region_name_canonical(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Total population and number of municipalities per region (exact text)."""
     return geo.population_by_region(Inputs(spark, folder).municipalities())
 
 
 # Facilities -------------------------------------------------------------------------------------
 
 def places_with_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities of known municipalities with the municipality's region and population."""
     i = Inputs(spark, folder)
     return fac.places_with_region(i.tables.sport_places, i.municipalities())
 
 
 def facility_count_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of facilities of all types per region."""
     i = Inputs(spark, folder)
     return fac.facility_count_by_region(i.tables.sport_places, i.municipalities())
 
 
 def facilities_per_100k(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities per 100,000 residents per region, each municipality's population once."""
     i = Inputs(spark, folder)
     m = i.municipalities()
     return fac.facilities_per_100k(geo.population_by_region(m), fac.facility_count_by_region(i.tables.sport_places, m))
 
 
 def facilities_per_100k_joined(spark: SparkSession, folder: str) -> DataFrame:
+    """The original ratio: population summed over facility rows."""
     i = Inputs(spark, folder)
     return fac.facilities_per_100k_joined(i.tables.sport_places, i.municipalities())
 
 
 def facility_count_by_typology(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities per municipality and type, unknown municipalities included."""
     return fac.facility_count_by_typology(Inputs(spark, folder).tables.sport_places)
 
 
 def distinct_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per facility with its municipality and type."""
     return fac.distinct_facilities(Inputs(spark, folder).tables.sport_places)
 
 
 def facility_demand_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected daily demand of each municipality split over its facilities."""
     i = Inputs(spark, folder)
     return fac.allocate_demand(i.tables.sport_places, i.municipalities_with_participation())
 
@@ -123,19 +134,23 @@ def facility_demand_vs_accesses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typology_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current access documents whose facility type disagrees with the register."""
     i = Inputs(spark, folder)
     return fac.typology_conflicts(i.access_documents(), i.tables.sport_places)
 
 
 def facility_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Facility-days, total and mean accesses per region and facility type."""
     return fac.facility_utilisation(Inputs(spark, folder).access_documents())
 
 
 def total_accesses_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Total current accesses per region (exact text), each facility-day once."""
     return fac.total_accesses_by_region(Inputs(spark, folder).access_documents())
 
 
 def accesses_per_100k(spark: SparkSession, folder: str) -> DataFrame:
+    """Accesses per 100,000 residents per region key over the whole period."""
     i = Inputs(spark, folder)
     totals = fac.total_accesses_by_region(i.access_documents(), by_key=True)
     pop = geo.population_by_region(i.municipalities(), by_key=True).where(F.col("region").isNotNull())
@@ -153,6 +168,7 @@ def places_from_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_area_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The municipality containing every map feature, NULL when none does."""
     t = Inputs(spark, folder).tables
     return spatial.assign_features(t.map_features, t.area_shapes)
 
@@ -175,27 +191,33 @@ def access_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_activities_by_type(spark: SparkSession, folder: str, activity_type: str | None = "squats") -> DataFrame:
+    """Stored current activity documents of one type (all types with None)."""
     return docs.activity_documents_of_type(Inputs(spark, folder).activity_documents(), activity_type)
 
 
 def readings_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per reading of every current activity document, with its position."""
     return docs.flatten_readings(Inputs(spark, folder).activity_documents())
 
 
 def nest_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat readings packed back into one sorted activity array per document key."""
     return docs.nest_readings(docs.flatten_readings(Inputs(spark, folder).activity_documents()))
 
 
 def municipality_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading count and quantity statistics of every current activity document."""
     return docs.municipality_activity_daily(Inputs(spark, folder).activity_summaries())
 
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality, day and type combinations of the event period with no document."""
     i = Inputs(spark, folder)
     return docs.coverage_gaps(i.municipalities(), i.activity_summaries(), EVENT_FIRST_DAY, EVENT_LAST_DAY)
 
 
 def event_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Store key of every current activity and access document."""
     i = Inputs(spark, folder)
     return docs.event_keys(i.activity_summaries(), i.access_documents())
 
@@ -218,11 +240,13 @@ def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, documents, extra versions and worst delay per topic and event day."""
     i = Inputs(spark, folder)
     return docs.delivery_report(i.activity_log(), i.access_log())
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Current documents per topic and day, and how many got their value two days late."""
     i = Inputs(spark, folder)
     return docs.late_arrivals(i.activity_summaries(), i.access_documents())
 
@@ -230,10 +254,12 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 # Activity indicators ----------------------------------------------------------------------------
 
 def total_activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Total steps, squats and push-ups per region (exact text)."""
     return act.activity_totals(Inputs(spark, folder).activity_summaries())
 
 
 def mean_activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean quantity per reading of each activity type per region (exact text)."""
     s = Inputs(spark, folder).activity_summaries()
     means = act.activity_means(s)
     return means.join(act.regions_with_readings(s), "region")
@@ -254,14 +280,17 @@ def regional_means_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct devices per day and region, exact for small counts."""
     return act.distinct_devices(Inputs(spark, folder).activity_documents())
 
 
 def steps_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading count and approximate median and 90th percentile of steps per region."""
     return act.steps_quantiles(Inputs(spark, folder).activity_documents())
 
 
 def municipality_expected_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected active residents of each municipality with its region's targets."""
     i = Inputs(spark, folder)
     return expected_activity(i.municipalities_with_participation(), i.baseline())
 
@@ -284,12 +313,14 @@ def expected_activity(municipalities_df: DataFrame, baseline: DataFrame) -> Data
 
 
 def participation_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily steps readings per region against its expected active residents."""
     i = Inputs(spark, folder)
     expected = expected_activity(i.municipalities_with_participation(), i.baseline())
     return act.participation_rate_daily(i.activity_summaries(), expected)
 
 
 def observed_vs_expected_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed mean steps per reading per region against the survey baseline."""
     i = Inputs(spark, folder)
     return act.observed_vs_expected(i.activity_summaries(), i.baseline())
 
@@ -297,10 +328,12 @@ def observed_vs_expected_activity(spark: SparkSession, folder: str) -> DataFrame
 # Survey -----------------------------------------------------------------------------------------
 
 def survey_percent_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage rows of the baseline waves with each answer's weight."""
     return srv.percent_rows(Inputs(spark, folder).tables.survey_records)
 
 
 def survey_yearly_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity score per survey territory and year on a 0-1 scale."""
     return srv.yearly_score(srv.percent_rows(Inputs(spark, folder).tables.survey_records))
 
 
@@ -309,18 +342,22 @@ def _score_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_score_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and rounded-up population deviation per territory over the waves."""
     return _score_stats(spark, folder)
 
 
 def survey_deviation_imputed(spark: SparkSession, folder: str) -> DataFrame:
+    """Score deviations with zeros replaced by the mean relative deviation times the score."""
     return srv.impute_zero_deviation(_score_stats(spark, folder))
 
 
 def survey_top_territories(spark: SparkSession, folder: str) -> DataFrame:
+    """The five survey territories with the highest mean score."""
     return srv.top_territories(_score_stats(spark, folder))
 
 
 def survey_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per territory and year: answer labels, missing values, percentage total and a check."""
     return srv.survey_validation(Inputs(spark, folder).tables.survey_records)
 
 
@@ -332,6 +369,7 @@ def regional_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_interest_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Search interest as one row per day, region and keyword, low volume as 0."""
     return interest_long(Inputs(spark, folder).tables.search_interest)
 
 
@@ -350,6 +388,7 @@ def activity_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_index_frame(spark: SparkSession, folder: str, joined_ratio: bool = False) -> DataFrame:
+    """The flagship index as a lazy frame (not stored)."""
     i, m = _index_inputs(spark, folder)
     return idx.activity_index(
         i.tables.sport_places, m, i.tables.search_interest, i.access_documents(), i.activity_summaries(),
@@ -358,10 +397,12 @@ def activity_index_frame(spark: SparkSession, folder: str, joined_ratio: bool =
 
 
 def activity_index_joined_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship index with the original per-facility population ratio."""
     return activity_index_frame(spark, folder, joined_ratio=True)
 
 
 def activity_index_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity index of every region and day."""
     i, m = _index_inputs(spark, folder)
     return idx.activity_index_daily(
         i.tables.sport_places, m, i.tables.search_interest, i.access_documents(), i.activity_summaries()
@@ -376,6 +417,7 @@ def _means_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_index_means(spark: SparkSession, folder: str) -> DataFrame:
+    """The means-based index with every term rounded."""
     return idx.activity_index_means(_means_indicators(spark, folder))
 
 
@@ -387,6 +429,7 @@ def indicator_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_index_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of four z-scores: mean steps, squats, push-ups per reading and interest."""
     i = Inputs(spark, folder)
     return idx.activity_index_zscore(i.tables.search_interest, i.activity_summaries())
 
@@ -399,19 +442,23 @@ def index_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_map_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's flagship index with its boundary geometry."""
     t = Inputs(spark, folder).tables
     return idx.index_map_table(activity_index_frame(spark, folder), t.region_shapes)
 
 
 def index_rank_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most active regions of each day by daily index."""
     return ranking.top_per_day(activity_index_daily(spark, folder), 5)
 
 
 def index_rank_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's daily rank and its change from the previous calendar day."""
     return ranking.rank_movement(activity_index_daily(spark, folder))
 
 
 def index_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's daily index averaged over the trailing seven calendar days."""
     return ranking.rolling_mean(activity_index_daily(spark, folder), 7)
 
 
