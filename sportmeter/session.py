@@ -25,10 +25,8 @@ def shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder for job tables and checkpoints")
-    root = tempfile.mkdtemp(prefix="sportmeter-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sportmeter-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
