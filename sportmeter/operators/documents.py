@@ -54,16 +54,18 @@ def current_activity_documents(log: DataFrame) -> DataFrame:
     return docs.select(*ACTIVITY_KEY, "region", "activity", F.size("activity").alias("n_readings"))
 
 
-def current_activity_summaries(log: DataFrame) -> DataFrame:
+def current_activity_summaries(log: DataFrame, summary: str | None = None) -> DataFrame:
     """Current activity documents reduced to reading count, total, min and max quantity.
 
     The summary of each message is computed before the shuffle, so the keyed upsert moves a few
-    numbers per message instead of the readings array. Columns: city_code, day, type, region, n,
-    total, min_q, max_q, last_arrival (broker time of the message supplying the readings).
+    numbers per message instead of the readings array. A log that already stores each message's
+    summary names that column in `summary`, and the arrays are not read at all. Columns:
+    city_code, day, type, region, n, total, min_q, max_q, last_arrival (broker time of the message
+    supplying the readings).
     """
     seq = arrival_order()
-    summarised = log.select(*ACTIVITY_KEY, "region", "broker_ts", "kafka_partition", "kafka_offset",
-                            reading_summary("activity").alias("s"))
+    s = F.col(summary) if summary else reading_summary("activity")
+    summarised = log.select(*ACTIVITY_KEY, "region", "broker_ts", "kafka_partition", "kafka_offset", s.alias("s"))
     docs = summarised.groupBy(*ACTIVITY_KEY).agg(
         F.min_by("region", seq).alias("region"),
         F.max_by("s", seq).alias("s"),
