@@ -380,6 +380,41 @@ def _allocation_sql() -> str:
           USING (municipality)"""
 
 
+def _on_ring(r: str) -> str:
+    seg = f"range(1, len({r}))"
+    cross = (f"(({r}[i + 1][1] - {r}[i][1]) * (y - {r}[i][2]) - ({r}[i + 1][2] - {r}[i][2]) * (x - {r}[i][1]))")
+    inside_box = (f"x >= least({r}[i][1], {r}[i + 1][1]) AND x <= greatest({r}[i][1], {r}[i + 1][1]) "
+                  f"AND y >= least({r}[i][2], {r}[i + 1][2]) AND y <= greatest({r}[i][2], {r}[i + 1][2])")
+    return f"(len(list_filter({seg}, lambda i: {cross} = 0 AND {inside_box})) > 0)"
+
+
+def _strictly_inside(r: str) -> str:
+    seg = f"range(1, len({r}))"
+    crossing = (f"(({r}[i][2] > y) <> ({r}[i + 1][2] > y)) AND x < ({r}[i + 1][1] - {r}[i][1]) * (y - {r}[i][2]) "
+                f"/ ({r}[i + 1][2] - {r}[i][2]) + {r}[i][1]")
+    return f"(len(list_filter({seg}, lambda i: {crossing})) % 2 = 1 AND NOT {_on_ring(r)})"
+
+
+block("polygon_boxes", (), """
+    SELECT istat, rings,
+           list_min(list_transform(rings[1], lambda q: q[1])) AS min_x,
+           list_max(list_transform(rings[1], lambda q: q[1])) AS max_x,
+           list_min(list_transform(rings[1], lambda q: q[2])) AS min_y,
+           list_max(list_transform(rings[1], lambda q: q[2])) AS max_y
+    FROM (SELECT istat, unnest(polygons) AS rings FROM area_shapes)
+""")
+
+block("feature_area", ("polygon_boxes",), f"""
+    SELECT feature_id, min(istat) AS istat
+    FROM (SELECT f.feature_id, p.istat, p.rings, f.lng AS x, f.lat AS y
+          FROM map_features f
+          JOIN polygon_boxes p ON f.lng BETWEEN p.min_x AND p.max_x AND f.lat BETWEEN p.min_y AND p.max_y)
+    WHERE ({_on_ring("rings[1]")} OR {_strictly_inside("rings[1]")})
+      AND NOT len(list_filter(rings[2:], lambda h: {_strictly_inside("h")})) > 0
+    GROUP BY feature_id
+""")
+
+
 # Queries: name -> (blocks needed, final SELECT).
 QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "geography_dimensions": (("municipalities",), "SELECT * FROM municipalities"),
@@ -440,6 +475,13 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
         FROM (SELECT {region_key("region")} AS region, sum(accesses) AS total_accesses FROM access_docs
               WHERE {region_key("region")} IS NOT NULL GROUP BY 1) a
         JOIN population_key p USING (region)"""),
+    "feature_area_assignment": (("feature_area",), """
+        SELECT f.feature_id, a.istat FROM map_features f LEFT JOIN feature_area a USING (feature_id)"""),
+    "places_from_map": (("feature_area",), """
+        SELECT f.feature_id, f.tags['name'] AS name, f.tags['leisure'] AS typology, a.istat AS municipality
+        FROM map_features f JOIN feature_area a USING (feature_id)
+        WHERE f.tags['leisure'] IN ('fitness_centre', 'sport_centre', 'ice_rink', 'stadium', 'swimming_area',
+                                    'swimming_pool')"""),
     "activity_upsert": (("activity_docs",), """
         SELECT city_code, day, type, region, activity, CAST(len(activity) AS INTEGER) AS n_readings FROM activity_docs"""),
     "access_upsert": (("access_docs",), """
