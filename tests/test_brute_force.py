@@ -130,3 +130,18 @@ def test_regional_means_csv_has_header_and_rows(spark, folder):
                 assert r[0] == ["region", "steps", "squats", "pushups"]
                 rows += r[1:]
     assert len(rows) == df.count() > 0
+
+
+def test_index_snapshot_holds_each_days_index_sorted_by_region(spark, folder):
+    daily = defaultdict(list)
+    for r in jobs.activity_index_daily(spark, folder).collect():
+        daily[r["day"]].append((r["region"], r["activity_index"]))
+    snap = {r["day"]: r for r in jobs.index_snapshot(spark, folder).collect()}
+    assert set(snap) == set(daily)
+    for day, entries in daily.items():
+        doc = snap[day]
+        assert doc["timestamp"] == (day.toordinal() - 719163) * 86400.0
+        got = [next(iter(m.items())) for m in doc["result"]]
+        assert all(len(m) == 1 for m in doc["result"])
+        assert [k for k, _ in got] == sorted(k for k, _ in entries)
+        assert dict(got) == pytest.approx(dict(entries))
