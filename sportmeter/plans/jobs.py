@@ -254,8 +254,9 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 # Activity indicators ----------------------------------------------------------------------------
 
 def total_activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Total steps, squats and push-ups per region (exact text)."""
-    return act.activity_totals(Inputs(spark, folder).activity_summaries())
+    """Total steps, squats and push-ups per region (exact text), regions with any reading."""
+    s = Inputs(spark, folder).activity_summaries()
+    return act.activity_totals(s).join(act.regions_with_readings(s), "region")
 
 
 def mean_activity_by_region(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,3 +170,15 @@ def test_hole_belongs_to_the_area_filling_it(spark):
     got = {r["feature_id"]: r["istat"] for r in spatial.assign_features(pts, areas, cell=0.5).collect()}
     # On the hole's ring a point is in both areas; the lowest code wins.
     assert got == {1: 9, 2: 5, 3: 5}
+
+
+def test_region_with_only_empty_documents_has_no_totals_row(spark):
+    from sportmeter.operators import activity as act
+
+    msgs = b.envelope(spark, "activities", [b.activity(1, "A", "steps", [3, 4]), b.activity(2, "E", "steps", []),
+                                            b.activity(2, "E", "squats", [])])
+    s = current_activity_summaries(valid_activity_messages(msgs))
+    totals = act.activity_totals(s).join(act.regions_with_readings(s), "region").collect()
+    assert [(r["region"], r["total_steps"], r["total_squats"]) for r in totals] == [("A", 7, None)]
+    means = act.activity_means(s).join(act.regions_with_readings(s), "region").collect()
+    assert [(r["region"], r["mean_steps"]) for r in means] == [("A", 3.5)]
