@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sportmeter.functions.text import region_key
 from sportmeter.operators.documents import ACTIVITY_TYPES
+from sportmeter.session import materialized
 
 
 def _region(by_key: bool) -> Column:
@@ -75,15 +76,19 @@ def readings_of(docs: DataFrame, types: Sequence[str] = ACTIVITY_TYPES) -> DataF
     return kept.select("day", "region", "type", F.inline("activity"))
 
 
-def distinct_devices(docs: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def distinct_devices(docs: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct devices per (day, region), exact for small counts.
 
     HyperLogLog sketches (relative error `rsd`) are merged per group. Where the estimate is below
     `exact_below` the count is recomputed exactly from the (group, device) pairs of those groups
-    only; pre-aggregating the pairs on the map side keeps that pass as small as the groups.
+    only; pre-aggregating the pairs on the map side keeps that pass as small as the groups. With
+    1 % error an estimate of 200 or more cannot come from fewer than 100 devices, so every count
+    below 100 is exact.
     """
     readings = readings_of(docs).select("day", "region", "device")
-    est = readings.groupBy("day", "region").agg(F.approx_count_distinct("device", rsd).alias("est"))
+    # One row per (day, region): stored once, so the sketches are not rebuilt for the second use.
+    est = materialized(readings.groupBy("day", "region").agg(F.approx_count_distinct("device", rsd).alias("est")),
+                       "device-estimates")
     small = est.where(F.col("est") < exact_below).select("day", "region")
     exact = (
         readings.join(small, ["day", "region"], "left_semi")
