@@ -105,7 +105,8 @@ def nest_readings(readings: DataFrame) -> DataFrame:
     """Pack flat readings into one activity message per (city_code, day, type).
 
     The readings are sorted by device text (binary order), then quantity, so the output does not
-    depend on the order rows arrive in. This is the inverse of `flatten_readings`.
+    depend on the order rows arrive in. This is the inverse of `flatten_readings`. Each group is
+    one output message, so its size is bounded by what one message may hold.
     """
     grouped = readings.groupBy(*ACTIVITY_KEY).agg(
         F.any_value("region").alias("region"),
