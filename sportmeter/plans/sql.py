@@ -620,6 +620,10 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
                      {round_even("CASE WHEN stddev_samp(interest) OVER () <> 0 THEN (interest - avg(interest) OVER ()) / stddev_samp(interest) OVER () END", 2)} AS it
               FROM means_key JOIN interest_last USING (region)
               WHERE steps IS NOT NULL AND squats IS NOT NULL AND pushups IS NOT NULL AND interest IS NOT NULL)"""),
+    "index_snapshot": (("index_daily",), f"""
+        SELECT day, CAST({unix_date("day")} * 86400 AS DOUBLE) AS "timestamp",
+               list(map([region], [activity_index]) ORDER BY region) AS result
+        FROM index_daily GROUP BY day"""),
     "index_map_table": (("index_all",), f"""
         SELECT i.region, i.activity_index, s.geometry
         FROM index_all i JOIN region_shapes s ON {region_key("s.reg_name")} = i.region"""),

@@ -43,12 +43,12 @@ def norm(v, digits: int = 9):
         return round(v.timestamp(), 3)
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple((k, norm(x, digits)) for k, x in v.asDict().items())
     if isinstance(v, dict):
-        return tuple(norm(x, digits) for x in v.values())
+        return tuple((k, norm(x, digits)) for k, x in v.items())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
     return v
 
 
