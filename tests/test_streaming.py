@@ -86,3 +86,11 @@ def test_daily_refresh_is_safe_to_rerun(spark, data_root, tmp_path):
     assert len(results) == 1 and str(results[0]["day"]) == "2022-09-01"
     daily = jobs.activity_index_daily(spark, folder).where("day = DATE'2022-09-01'")
     assert first == spark_rows(daily)
+
+
+def test_stream_settings_leave_the_session_unchanged(spark, data_root, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    stream_jobs.stream_access_totals(spark, os.path.join(data_root, "sf0.001"), root=str(tmp_path / "s")).count()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store
