@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportmeter.llm.components import connected_components
-from sportmeter.llm.store import stored, text_columns
+from sportmeter.llm.store import sent_if_small, stored, text_columns
 from sportmeter.llm.textbytes import Words, mix, order_within, ranges, slices, utf8, window_hashes, windows_within
 
 #: An n-gram in this share of all documents is ordered after the rarer ones. So at most
@@ -110,12 +110,16 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.record_batch({"node": set_ids(values, sizes), "grams": grams})
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose whole sets reach the similarity."""
+    pairs = stored(pairs, "pairs")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    chosen = profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    sets = stored(docs.join(sent_if_small(stored(chosen.select("doc_id"), "chosen")), "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), "node long, grams array<long>"), "sets")
     one = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-    shared = pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("n"))
-    return shared.where(F.expr(f"100 * n >= {percent} * (total - n)")).select("a", "b")
+    shared = pairs.join(one, "a").join(other, "b").select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("n"))
+    return stored(shared.where(F.expr(f"100 * n >= {percent} * (total - n)")).select("a", "b"), "similar")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,14 +140,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     same = Window.partitionBy("gram")
     postings = stored(entries.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi")).where("lo <> hi").drop("hi"), "postings")
 
-    chosen = profiles.join(postings.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(docs.join(chosen.select("doc_id"), "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), "node long, grams array<long>"), "sets")
-
-    stars = stored(_similar(postings.where("node <> lo").select(F.col("lo").alias("a"), F.col("node").alias("b")).distinct(), sets, percent), "similar")
-    groups = connected_components(stars)
-    rest = _between_groups(postings, groups, percent)
-    links = stars.union(_similar(rest, sets, percent))
-    groups = connected_components(links)
+    # A first, rough grouping: pairs that share a tenth of their prefixes with the smallest document.
+    stars = postings.where("node <> lo").groupBy("lo", "node", "size").agg(F.count("*").alias("n")).where(f"1000 * n >= {100 - percent} * size")
+    stars = _similar(stars.select(F.col("lo").alias("a"), F.col("node").alias("b")), docs, profiles, width, percent)
+    rest = _between_groups(postings, connected_components(stars), percent)
+    groups = connected_components(stars.union(_similar(rest, docs, profiles, width, percent)))
 
     named = profiles.join(groups, "node", "left").select("doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("component"))
     named = stored(named, "named")
@@ -151,6 +152,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     return named.join(first, "component", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def first_of_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of `docs` without those that `similar_groups` puts behind a smaller key."""
+    groups = similar_groups(docs, width, percent, key, text)
+    behind = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__key")).distinct(), "behind")
+    return docs.join(sent_if_small(behind), docs[key] == F.col("__key"), "left_anti")
+
+
 def _between_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different groups that can still be similar by what their prefixes share."""
     entries = postings.select("gram", "node", "size").distinct().join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -138,16 +138,16 @@ def sums_by(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def order_within(group: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Stable order by group (a document of the batch), then value."""
-    by_value = np.argsort(values, kind="stable")
+def order_within(group: np.ndarray, values: np.ndarray, stable: bool = False) -> np.ndarray:
+    """Order by group (a document of the batch), then value; `stable` keeps equal values in place."""
+    by_value = np.argsort(values, kind="stable" if stable else None)
     small = group.astype(np.uint16) if not len(group) or group.max() < 65536 else group
     return by_value[np.argsort(small[by_value], kind="stable")]
 
 
 def repeated(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each value: is it found twice or more in its group, and did it occur there before?"""
-    order = order_within(group, values)
+    order = order_within(group, values, stable=True)
     g, v = group[order], values[order]
     same = (g[1:] == g[:-1]) & (v[1:] == v[:-1])
     again = np.zeros(len(values), bool)
