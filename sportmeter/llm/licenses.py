@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from sportmeter.llm.store import text_columns
 
-#: Characters of words and between them; A-Z count as a-z.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Words are of ASCII letters, digits and all other characters beyond ASCII. Single characters in a
+#: class are looked up at once, where ranges are tried in turn.
+_SEPARATORS = "".join(f"\\x{i:02X}" for i in range(128) if not chr(i).isalnum())
+WORD = f"[^{_SEPARATORS}]"
+BETWEEN = f"[{_SEPARATORS}]"
 
 #: Phrases whose every place is counted.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -109,10 +111,10 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     rules = signature_rules()
     keywords = sorted({k for k, *_ in rules} | {p.split()[0] for p in PHRASES})
-    gate = f"(?i)(?<!{WORD})(?:{'|'.join(keywords)})(?!{WORD})"
-    docs = text_columns(docs, key, text).withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(f"{WORD}+")), F.lit(0)).cast("long"))
+    gate = f"(?:^|{BETWEEN})(?i:{'|'.join(keywords)})(?!{WORD})"
+    docs = text_columns(docs, key, text).withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(f"{WORD}++")), F.lit(0)).cast("long"))
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    words = F.concat(F.lit(" "), F.trim(F.translate(F.regexp_replace("text", BETWEEN, " "), capitals, capitals.lower())), F.lit(" "))
+    words = F.concat(F.lit(" "), F.trim(F.translate(F.regexp_replace("text", f"{BETWEEN}+", " "), capitals, capitals.lower())), F.lit(" "))
     docs = docs.withColumn("words", F.when(F.col("text").rlike(gate), words)).drop("text")
 
     table = F.array(*(F.struct(F.lit(i).alias("order"), F.lit(k).alias("keyword"), F.lit(e).alias("expression"), F.lit(label).alias("label"), F.lit(sure).alias("sure")) for i, (k, e, label, sure) in enumerate(rules)))
