@@ -60,7 +60,15 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int, part: int) -> Ite
         begin, anchor, doc = at[first], anchor[first], doc[first]
         run = mix(span_hashes(data, begin, begin + count + length - 1) + (anchor - begin).astype(np.uint64))
         ids = batch.column("doc_id").cast(pa.int64()).to_numpy()
-        yield pa.record_batch({"anchor": parts[anchor].view(np.int64), "run": run.view(np.int64), "doc_id": ids[doc], "start": (begin - offsets[doc]).astype(np.int32), "strings": count.astype(np.int32)})
+        ids, start, content = ids[doc], begin - offsets[doc], parts[anchor]
+        # A stretch that an earlier one in this batch equals is known to be repeated. It goes anywhere
+        # rather than to its anchor, so that many copies do not meet in one task.
+        order = np.lexsort((start, ids, run))
+        again = order[1:][np.diff(run[order]) == 0]
+        content[again] = mix(run[again] + again.astype(np.uint64))
+        known = np.zeros(len(run), bool)
+        known[again] = True
+        yield pa.record_batch({"anchor": content.view(np.int64), "run": run.view(np.int64), "doc_id": ids, "start": start.astype(np.int32), "strings": count.astype(np.int32), "known": known})
 
 
 def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -109,10 +117,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, part: int = PART, key:
     `length` bytes lose nothing. Keys must be unique. Other columns are ignored.
     """
     docs = text_columns(docs, key, text)
-    stretches = docs.mapInArrow(partial(_stretches, length=length, part=part), "anchor long, run long, doc_id long, start int, strings int").repartition("anchor")
+    stretches = docs.mapInArrow(partial(_stretches, length=length, part=part), "anchor long, run long, doc_id long, start int, strings int, known boolean").repartition("anchor")
     equal, around = Window.partitionBy("anchor", "run").orderBy("doc_id", "start"), Window.partitionBy("anchor")
     ranked = stretches.withColumn("place", F.row_number().over(equal)).select("*", (F.min("run").over(around) != F.max("run").over(around)).alias("varied"))
-    shared = stored(ranked.where("place > 1 or varied").select("doc_id", "start", "strings", (F.col("place") > 1).alias("repeated")), "stretches")
+    shared = stored(ranked.where("known or place > 1 or varied").select("doc_id", "start", "strings", (F.col("known") | (F.col("place") > 1)).alias("repeated")), "stretches")
 
     edges = stored(_by_document(shared.where("not repeated")), "edges")
     strings = docs.join(_sent_by_length(edges), "doc_id").mapInArrow(partial(_strings, length=length), "hash long, doc_id long, start int")
