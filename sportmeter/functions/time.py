@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31.
+FIRST_DAY, LAST_DAY = -719162, 2932896
 
 
 def _col(c: Column | str) -> Column:
@@ -13,8 +15,12 @@ def _col(c: Column | str) -> Column:
 
 
 def day_from_epoch(c: Column | str) -> Column:
-    """UTC calendar day of an epoch-seconds value, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(c) / F.lit(SECONDS_PER_DAY)).cast("int"))
+    """UTC calendar day of an epoch-seconds value, whatever the session time zone.
+
+    A value outside the years 1 to 9999 (milliseconds or nanoseconds, say) gives NULL.
+    """
+    days = F.floor(_col(c) / F.lit(SECONDS_PER_DAY))
+    return F.date_from_unix_date(F.when(days.between(FIRST_DAY, LAST_DAY), days).cast("int"))
 
 
 def midnight_seconds(day: Column | str) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from sportmeter.functions.text import region_key
 from sportmeter.operators.documents import ACTIVITY_TYPES
-from sportmeter.session import materialized
 
 
 def _region(by_key: bool) -> Column:
@@ -35,7 +34,7 @@ def activity_totals(summaries: DataFrame, by: Sequence[str] = (), by_key: bool =
     once for all types.
     """
     docs = _known(summaries, by_key, types)
-    return docs.groupBy(*by, "region").pivot("type", list(types)).agg(F.sum("total")).select(
+    return docs.groupBy(*by, "region").pivot("type", list(types)).agg(F.try_sum("total")).select(
         *by, "region", *[F.col(t).alias(f"total_{t}") for t in types]
     )
 
@@ -49,7 +48,7 @@ def activity_means(summaries: DataFrame, by: Sequence[str] = (), by_key: bool =
     """
     docs = _known(summaries, by_key, types)
     agg = docs.groupBy(*by, "region").pivot("type", list(types)).agg(
-        F.sum("total").alias("t"), F.sum("n").alias("n")
+        F.try_sum("total").alias("t"), F.sum("n").alias("n")
     )
     return agg.select(
         *by, "region",
@@ -76,28 +75,15 @@ def readings_of(docs: DataFrame, types: Sequence[str] = ACTIVITY_TYPES) -> DataF
     return kept.select("day", "region", "type", F.inline("activity"))
 
 
-def distinct_devices(docs: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per (day, region), exact for small counts.
+def distinct_devices(docs: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct devices per (day, region).
 
-    HyperLogLog sketches (relative error `rsd`) are merged per group. Where the estimate is below
-    `exact_below` the count is recomputed exactly from the (group, device) pairs of those groups
-    only; pre-aggregating the pairs on the map side keeps that pass as small as the groups. With
-    1 % error an estimate of 200 or more cannot come from fewer than 100 devices, so every count
-    below 100 is exact.
+    One theta sketch of 2**log_entries hashes per group, merged from partial ones. A group with
+    fewer devices than that is counted exactly, a larger one within about 1 %.
     """
     readings = readings_of(docs).select("day", "region", "device")
-    # One row per (day, region): stored once, so the sketches are not rebuilt for the second use.
-    est = materialized(readings.groupBy("day", "region").agg(F.approx_count_distinct("device", rsd).alias("est")),
-                       "device-estimates")
-    small = est.where(F.col("est") < exact_below).select("day", "region")
-    exact = (
-        readings.join(small, ["day", "region"], "left_semi")
-        .groupBy("day", "region", "device").agg(F.lit(1).alias("one"))
-        .groupBy("day", "region").agg(F.count("*").alias("exact"))
-    )
-    return est.join(exact, ["day", "region"], "left").select(
-        "day", "region", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("devices")
-    )
+    sketches = readings.groupBy("day", "region").agg(F.theta_sketch_agg("device", log_entries).alias("sketch"))
+    return sketches.select("day", "region", F.theta_sketch_estimate("sketch").cast("double").alias("devices"))
 
 
 def steps_quantiles(docs: DataFrame, quantiles: Sequence[float] = (0.5, 0.9), accuracy: int = 10000) -> DataFrame:
@@ -128,7 +114,7 @@ def participation_rate_daily(summaries: DataFrame, expected: DataFrame) -> DataF
 def observed_vs_expected(summaries: DataFrame, baseline: DataFrame) -> DataFrame:
     """Observed mean steps per reading per region key against the baseline's expected daily steps."""
     docs = _known(summaries, True, ("steps",))
-    obs = docs.groupBy("region").agg(F.sum("total").alias("t"), F.sum("n").alias("n")).select(
+    obs = docs.groupBy("region").agg(F.try_sum("total").alias("t"), F.sum("n").alias("n")).select(
         "region", F.when(F.col("n") > 0, F.col("t") / F.col("n")).alias("observed_steps")
     )
     b = baseline.select("region", F.col("daily_steps").alias("expected_steps"), "steps_stdev")

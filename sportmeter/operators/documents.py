@@ -27,11 +27,14 @@ def arrival_order() -> Column:
 
 
 def reading_summary(activity: Column | str = "activity") -> Column:
-    """Per-document summary of the readings array, computed in place without exploding it."""
+    """Per-document summary of the readings array, computed in place without exploding it.
+
+    A total beyond the range of a bigint is NULL; it never stops the job.
+    """
     arr = F.col(activity) if isinstance(activity, str) else activity
     quantities = F.transform(arr, lambda e: e["quantity"])
     n = F.size(arr)
-    total = F.when(n > 0, F.aggregate(quantities, F.lit(0).cast("bigint"), lambda acc, q: acc + q))
+    total = F.when(n > 0, F.aggregate(quantities, F.lit(0).cast("bigint"), lambda acc, q: F.try_add(acc, q)))
     return F.struct(
         n.cast("bigint").alias("n"),
         total.alias("total"),

@@ -1,7 +1,7 @@
 """Decoding of activity and facility-access messages, with a validity rule per topic.
 
 A message is valid when its text is one JSON object whose required fields are present, not
-null and of the declared JSON type. Anything else is malformed and belongs in the rejects table;
+null and of the declared JSON type, and its day lies in the years 1 to 9999. Anything else is malformed and belongs in the rejects table;
 it never stops ingestion.
 
 Spark's JSON reader records a type mismatch of a numeric field in the corrupt-record column, but
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from sportmeter.functions.time import day_from_epoch
 from sportmeter.sources.schemas import ACCESS_BODY, ACTIVITY_BODY, CORRUPT_FIELD
@@ -44,26 +45,19 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def _object_text(value: Column) -> Column:
-    trimmed = F.trim(value)
-    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
-
-
-def _parsed_ok(body: Column, value: Column) -> Column:
-    return body.isNotNull() & body[CORRUPT_FIELD].isNull() & _object_text(value)
+def _parse(value: Column, body: StructType) -> Column:
+    """The message as the only element of `m` in an enclosing object, which ends in `end`.
 
+    The enclosing object is sound only if the text is one whole JSON value: whatever follows or
+    precedes it, other than white space, breaks the object or adds an element.
+    """
+    fields = StructType([f for f in body.fields if f.name != CORRUPT_FIELD])
+    enclosing = StructType().add("m", ArrayType(fields)).add("end", "integer").add(CORRUPT_FIELD, "string")
+    return F.from_json(F.concat(F.lit('{"m":['), value, F.lit('],"end":1}')), enclosing, _JSON_OPTIONS)
 
-def spread_for_parsing(messages: DataFrame) -> DataFrame:
-    """Spread the raw text over all cores when the scan yields fewer splits than cores.
 
-    Parsing is CPU-bound and one Parquet row group is one split, so a small table written as a
-    single row group would be parsed by one task. A large table has far more splits than cores
-    and is left as it is, so it is never shuffled before parsing.
-    """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+def _parsed_ok(parsed: Column) -> Column:
+    return parsed[CORRUPT_FIELD].isNull() & (parsed["end"] == 1) & (F.size(parsed["m"]) == 1) & F.get(parsed["m"], F.lit(0)).isNotNull()
 
 
 def _envelope(keep_text: bool) -> list[str]:
@@ -91,16 +85,17 @@ def decode_activity_messages(messages: DataFrame, keep_text: bool = False) -> Da
     elements each have a string device and an integer quantity. `region` may be a string, null or
     absent. Extra fields are ignored. An unknown activity type is still valid.
     """
-    body = F.from_json(F.col("value"), ACTIVITY_BODY, _JSON_OPTIONS)
-    parsed = spread_for_parsing(messages).withColumn("_b", body)
-    b = F.col("_b")
+    parsed = messages.withColumn("_p", _parse(F.col("value"), ACTIVITY_BODY))
+    b = F.get(F.col("_p")["m"], F.lit(0))
+    day = day_from_epoch(b["timestamp"])
     elements_ok = F.forall(
         b["activity"], lambda e: e.isNotNull() & e["device"].isNotNull() & e["quantity"].isNotNull()
     )
     structural = (
-        _parsed_ok(b, F.col("value"))
+        _parsed_ok(F.col("_p"))
         & b["timestamp"].isNotNull()
         & _finite(b["timestamp"])
+        & day.isNotNull()
         & b["city_code"].isNotNull()
         & b["type"].isNotNull()
         & b["activity"].isNotNull()
@@ -127,7 +122,7 @@ def decode_activity_messages(messages: DataFrame, keep_text: bool = False) -> Da
         b["type"].alias("type"),
         b["region"].alias("region"),
         b["activity"].alias("activity"),
-        day_from_epoch(b["timestamp"]).alias("day"),
+        day.alias("day"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     ))
 
@@ -140,13 +135,14 @@ def decode_access_messages(messages: DataFrame, keep_text: bool = False) -> Data
     Required: numeric timestamp, integer city_code, integer id and string typology. `region` may be
     a string, null or absent; `accesses` a number (12 and 12.0 both mean 12.0), null or absent.
     """
-    body = F.from_json(F.col("value"), ACCESS_BODY, _JSON_OPTIONS)
-    parsed = spread_for_parsing(messages).withColumn("_b", body)
-    b = F.col("_b")
+    parsed = messages.withColumn("_p", _parse(F.col("value"), ACCESS_BODY))
+    b = F.get(F.col("_p")["m"], F.lit(0))
+    day = day_from_epoch(b["timestamp"])
     structural = (
-        _parsed_ok(b, F.col("value"))
+        _parsed_ok(F.col("_p"))
         & b["timestamp"].isNotNull()
         & _finite(b["timestamp"])
+        & day.isNotNull()
         & b["city_code"].isNotNull()
         & b["id"].isNotNull()
         & b["typology"].isNotNull()
@@ -166,7 +162,7 @@ def decode_access_messages(messages: DataFrame, keep_text: bool = False) -> Data
         b["typology"].alias("typology"),
         b["region"].alias("region"),
         b["accesses"].alias("accesses"),
-        day_from_epoch(b["timestamp"]).alias("day"),
+        day.alias("day"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     ))
 

@@ -10,6 +10,7 @@ import pytest
 from sportmeter.operators.documents import (
     current_access_documents,
     current_activity_documents,
+    current_activity_summaries,
     event_keys,
     republish_messages,
 )
@@ -38,6 +39,11 @@ BAD_ACTIVITY = [
     json.dumps({**GOOD, "activity": [None]}),
     json.dumps({**GOOD, "activity": "none"}),
     json.dumps({**GOOD, "region": 12}),
+    json.dumps({**GOOD, "timestamp": 1659312000000000000}),
+    json.dumps(GOOD) * 2,
+    json.dumps(GOOD) + ",{}",
+    json.dumps(GOOD) + " junk}",
+    json.dumps(GOOD) + ',"a":{}',
     json.dumps([GOOD]),
     json.dumps(GOOD) + " trailing",
     "",
@@ -118,3 +124,15 @@ def test_day_is_the_utc_date(spark, ts):
         assert str(valid_activity_messages(msgs).first()["day"]) == "2022-08-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_space_around_a_message_is_no_fault(spark):
+    texts = [json.dumps(GOOD) + "\n", "\t" + json.dumps(GOOD), " \r\n" + json.dumps(GOOD) + " "]
+    rows = b.envelope(spark, "activities", texts)
+    assert valid_activity_messages(rows).count() == len(texts)
+
+
+def test_a_total_beyond_bigint_is_null(spark):
+    big = b.activity(1, "A", "steps", [2**63 - 1, 5])
+    summary = current_activity_summaries(valid_activity_messages(b.envelope(spark, "activities", [big]))).first()
+    assert summary["n"] == 2 and summary["total"] is None
