@@ -27,42 +27,38 @@ def _known(summaries: DataFrame, by_key: bool, types: Sequence[str] = ACTIVITY_T
 
 
 def activity_totals(summaries: DataFrame, by: Sequence[str] = (), by_key: bool = False,
-                    types: Sequence[str] = ACTIVITY_TYPES) -> DataFrame:
+                    types: Sequence[str] = ACTIVITY_TYPES, with_readings: bool = False) -> DataFrame:
     """Sum of quantity per region (and `by`), one column `total_<type>` per activity type.
 
     A region-type with no readings gives NULL. The pivot values are listed, so the table is read
-    once for all types.
+    once for all types. `with_readings` leaves out groups without a reading of any type.
     """
-    docs = _known(summaries, by_key, types)
-    return docs.groupBy(*by, "region").pivot("type", list(types)).agg(F.try_sum("total")).select(
-        *by, "region", *[F.col(t).alias(f"total_{t}") for t in types]
+    agg = _by_type(summaries, by, by_key, types, with_readings)
+    return agg.select(*by, "region", *[F.col(f"{t}_t").alias(f"total_{t}") for t in types])
+
+
+def _by_type(summaries: DataFrame, by: Sequence[str], by_key: bool, types: Sequence[str], with_readings: bool) -> DataFrame:
+    """Total `<type>_t` and reading count `<type>_n` of each type per region (and `by`)."""
+    agg = _known(summaries, by_key, types).groupBy(*by, "region").pivot("type", list(types)).agg(
+        F.try_sum("total").alias("t"), F.sum("n").alias("n")
     )
+    return agg.where(" OR ".join(f"{t}_n > 0" for t in types)) if with_readings else agg
 
 
 def activity_means(summaries: DataFrame, by: Sequence[str] = (), by_key: bool = False,
-                   types: Sequence[str] = ACTIVITY_TYPES) -> DataFrame:
+                   types: Sequence[str] = ACTIVITY_TYPES, with_readings: bool = False) -> DataFrame:
     """Mean quantity per reading per region (and `by`), one column `mean_<type>` per type.
 
     The mean is the exact integer sum divided once by the reading count. Regions with documents
-    but no readings of a type get NULL for it.
+    but no readings of a type get NULL for it. `with_readings` leaves out groups without any reading.
     """
-    docs = _known(summaries, by_key, types)
-    agg = docs.groupBy(*by, "region").pivot("type", list(types)).agg(
-        F.try_sum("total").alias("t"), F.sum("n").alias("n")
-    )
+    agg = _by_type(summaries, by, by_key, types, with_readings)
     return agg.select(
         *by, "region",
         *[F.when(F.col(f"{t}_n") > 0, F.col(f"{t}_t") / F.col(f"{t}_n")).alias(f"mean_{t}") for t in types],
     )
 
 
-def regions_with_readings(summaries: DataFrame, by_key: bool = False,
-                          types: Sequence[str] = ACTIVITY_TYPES) -> DataFrame:
-    """Regions having at least one reading of the given types."""
-    docs = _known(summaries, by_key, types)
-    return docs.groupBy("region").agg(F.sum("n").alias("n")).where(F.col("n") > 0).select("region")
-
-
 def daily_readings(summaries: DataFrame, activity_type: str = "steps", by_key: bool = False) -> DataFrame:
     """Reading count per (day, region) for one activity type; only region-days with readings."""
     docs = _known(summaries, by_key, (activity_type,))

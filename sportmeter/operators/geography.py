@@ -105,7 +105,7 @@ def population_by_region(municipalities_df: DataFrame, by_key: bool = False) ->
 
 
 def region_spellings(spark: SparkSession, *columns: DataFrame) -> DataFrame:
-    """Every distinct spelling in the given one-column frames, with its canonical region key."""
+    """Every distinct spelling in the given one-column frames, with its canonical region key, empty text if none is left."""
     spellings = None
     for c in columns:
         one = c.select(F.col(c.columns[0]).alias("spelling"))
@@ -113,5 +113,5 @@ def region_spellings(spark: SparkSession, *columns: DataFrame) -> DataFrame:
     if spellings is None:
         return spark.createDataFrame([], "spelling string, region_key string")
     return spellings.where(F.col("spelling").isNotNull()).distinct().select(
-        "spelling", region_key("spelling").alias("region_key")
+        "spelling", F.coalesce(region_key("spelling"), F.lit("")).alias("region_key")
     )

@@ -1,24 +1,25 @@
 """Scaling of indicator columns: min-max, fixed range and z-scores, per group or over the table.
 
-Statistics are computed by a grouped aggregate and joined back on the group key. With no group
-the statistics are one row, which is broadcast, instead of an unpartitioned window that would pull
-every row into one task.
+Groups hold one row for each region, so their statistics come from a window over the group and the
+table is computed once. With no group the statistics are one row, which is broadcast, instead of an
+unpartitioned window that would pull every row into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportmeter.functions.numeric import round_half_even
 
 
-def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+def _attach(df: DataFrame, stats: dict[str, Column], by: Sequence[str]) -> DataFrame:
     if by:
-        return df.join(stats, list(by), "left")
-    return df.join(F.broadcast(stats), how="left")
+        group = Window.partitionBy(*by)
+        return df.withColumns({name: stat.over(group) for name, stat in stats.items()})
+    return df.join(F.broadcast(df.agg(*(stat.alias(name) for name, stat in stats.items()))), how="left")
 
 
 def minmax_scale(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), digits: int | None = None,
@@ -28,10 +29,9 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), dig
     A constant column (max = min) gives `constant` (NULL by default); NULL inputs stay NULL.
     With `digits` the result is rounded half to even.
     """
-    aggs = []
+    stats = {}
     for c in cols:
-        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
-    stats = df.groupBy(*by).agg(*aggs)
+        stats |= {f"_min_{c}": F.min(c), f"_max_{c}": F.max(c)}
     out = _attach(df, stats, by)
     for c in cols:
         lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
@@ -75,10 +75,9 @@ def fixed_range_scale(c: Column | str, lo: float = 0.0, hi: float = 300.0) -> Co
 
 def zscore(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), digits: int | None = 2) -> DataFrame:
     """Replace each column by (x - mean) / sd with the sample deviation; sd 0 or undefined gives NULL."""
-    aggs = []
+    stats = {}
     for c in cols:
-        aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_samp(c).alias(f"_sd_{c}")]
-    stats = df.groupBy(*by).agg(*aggs)
+        stats |= {f"_mean_{c}": F.avg(c), f"_sd_{c}": F.stddev_samp(c)}
     out = _attach(df, stats, by)
     for c in cols:
         mean, sd = F.col(f"_mean_{c}"), F.col(f"_sd_{c}")

@@ -1,9 +1,9 @@
 """Point-in-polygon assignment of map features to municipal areas.
 
-Spark has no containment predicate, so the join is staged: every polygon is listed under the
-grid cells that its bounding box covers, every point under its own cell, and the two meet in an
-equi-join on the cell. Bounding boxes then filter the candidates, and an even-odd ray test over
-each ring decides containment. Points on a ring count as inside; a point strictly inside a hole
+Spark has no containment predicate, so the join is staged: every polygon's bounding box is listed
+under the grid cells that it covers, every point under its own cell, and the two meet in an
+equi-join on the cell. Only the points inside a box meet the polygon's rings, and an even-odd ray
+test over each ring decides containment. Points on a ring count as inside; a point strictly inside a hole
 is outside that polygon. When several areas contain a point the lowest istat wins.
 """
 
@@ -60,24 +60,15 @@ def polygon_contains(rings: Column, px: Column, py: Column) -> Column:
     return in_outer & ~in_hole
 
 
-def _polygons(areas: DataFrame, cell: float) -> DataFrame:
-    polys = areas.select("istat", F.explode("polygons").alias("rings"))
+def _boxes(polygons: DataFrame, cell: float) -> DataFrame:
+    """The bounding box of each polygon under every grid cell that it covers, without its rings."""
     outer = F.col("rings")[0]
-    xs = F.transform(outer, lambda p: p[0])
-    ys = F.transform(outer, lambda p: p[1])
-    boxed = polys.select(
-        "istat", "rings",
-        F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
-        F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"),
-    )
+    xs, ys = F.transform(outer, lambda p: p[0]), F.transform(outer, lambda p: p[1])
+    boxes = polygons.select("istat", "part", F.array_min(xs).alias("min_x"), F.array_max(xs).alias("max_x"),
+                            F.array_min(ys).alias("min_y"), F.array_max(ys).alias("max_y"))
     c = F.lit(cell)
-    return boxed.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("min_x") / c), F.floor(F.col("max_x") / c))).alias("cx"),
-    ).select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("min_y") / c), F.floor(F.col("max_y") / c))).alias("cy"),
-    )
+    columns = boxes.select("*", F.explode(F.sequence(F.floor(F.col("min_x") / c), F.floor(F.col("max_x") / c))).alias("cx"))
+    return columns.select("*", F.explode(F.sequence(F.floor(F.col("min_y") / c), F.floor(F.col("max_y") / c))).alias("cy"))
 
 
 def containing_area(points: DataFrame, areas: DataFrame, cell: float = DEFAULT_CELL_DEGREES,
@@ -88,10 +79,10 @@ def containing_area(points: DataFrame, areas: DataFrame, cell: float = DEFAULT_C
         key, F.col(x).alias("px"), F.col(y).alias("py"),
         F.floor(F.col(x) / c).alias("cx"), F.floor(F.col(y) / c).alias("cy"),
     )
-    cand = pts.join(_polygons(areas, cell), ["cx", "cy"])
-    px, py = F.col("px"), F.col("py")
-    in_box = (px >= F.col("min_x")) & (px <= F.col("max_x")) & (py >= F.col("min_y")) & (py <= F.col("max_y"))
-    hits = cand.where(in_box).where(polygon_contains(F.col("rings"), px, py))
+    polygons = areas.select("istat", F.posexplode("polygons").alias("part", "rings"))
+    in_box = "px between min_x and max_x and py between min_y and max_y"
+    near = pts.join(_boxes(polygons, cell), ["cx", "cy"]).where(in_box).select(key, "px", "py", "istat", "part")
+    hits = near.join(polygons, ["istat", "part"]).where(polygon_contains(F.col("rings"), F.col("px"), F.col("py")))
     return hits.groupBy(key).agg(F.min("istat").alias("istat"))
 
 

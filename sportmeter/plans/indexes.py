@@ -90,9 +90,9 @@ def six_indicator_index(ratio: DataFrame, interest: DataFrame, totals: DataFrame
     regions having all four, a constant column giving 0.5. The terms are added in the order
     ratio, interest, accesses, steps, squats, pushups.
     """
-    ratio_s = minmax_scale(materialized(ratio, "ratio"), ["ratio"])
+    ratio_s = minmax_scale(materialized(ratio), ["ratio"])
     interest_s = minmax_scale(interest, ["interest"], by=by, digits=2)
-    totals_s = minmax_scale(materialized(totals, "totals"), list(TOTALS), by=by, constant=0.5)
+    totals_s = minmax_scale(totals if by else materialized(totals), list(TOTALS), by=by, constant=0.5)
     joined = totals_s.join(interest_s, [*by, "region"]).join(ratio_s, "region")
     index = _sum_in_order(["ratio", "interest", *TOTALS]) / F.lit(6.0)
     return joined.select(*by, "region", index.alias("activity_index"))
@@ -140,8 +140,7 @@ def means_indicators(places: DataFrame, municipalities: DataFrame, exports: Data
         .join(acc, "region")
     )
     cols = ["squats", "steps", "pushups", "interest", "ratio", "accesses"]
-    return materialized(joined.where(" AND ".join(f"{c} IS NOT NULL" for c in cols)).select("region", *cols),
-                        "indicators")
+    return materialized(joined.where(" AND ".join(f"{c} IS NOT NULL" for c in cols)).select("region", *cols))
 
 
 def activity_index_means(indicators: DataFrame) -> DataFrame:
@@ -173,7 +172,7 @@ def activity_index_zscore(exports: DataFrame, activity_summaries: DataFrame) ->
     )
     cols = ["steps", "squats", "pushups", "interest"]
     joined = means.join(last_day_interest(exports), "region")
-    joined = materialized(joined.where(" AND ".join(f"{c} IS NOT NULL" for c in cols)), "indicators")
+    joined = materialized(joined.where(" AND ".join(f"{c} IS NOT NULL" for c in cols)))
     z = zscore(joined, cols, digits=2)
     index = round_half_even(_sum_in_order(cols) / F.lit(4.0), 2)
     return z.select("region", index.alias("activity_index"))

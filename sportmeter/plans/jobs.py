@@ -1,7 +1,8 @@
 """Batch jobs over one data folder; each takes (spark, folder) and returns its result DataFrame.
 
 Jobs that store a table write it under a new run folder of the session's shared root and return
-the stored rows read back, so the returned frame is what a later job would read.
+the stored rows read back, so the returned frame is what a later job would read. Jobs that keep a
+table over several runs also take `root`, the folder that holds it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from sportmeter.plans.inputs import Inputs
 from sportmeter.session import materialized, run_folder
 from sportmeter.sources import sinks
 from sportmeter.sources.messages import message_rejects as rejects_of
+from sportmeter.sources.tables import read_table_or_empty
 
 EVENT_FIRST_DAY = "2022-08-01"
 EVENT_LAST_DAY = "2022-09-01"
@@ -159,12 +161,17 @@ def accesses_per_100k(spark: SparkSession, folder: str) -> DataFrame:
 
 # Map data ---------------------------------------------------------------------------------------
 
-def places_from_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Facility rows from map features, appended to a places table and read back."""
+def places_from_map(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Facility rows from map features, appended to the places table `<root>/places` and read back.
+
+    Features that the table already holds are not appended again.
+    """
     t = Inputs(spark, folder).tables
-    out = os.path.join(run_folder(spark, "places"), "places")
-    sinks.append_table(spatial.places_from_map(t.map_features, t.area_shapes), out)
-    return spark.read.parquet(out)
+    out = os.path.join(root or run_folder(spark, "places"), "places")
+    places = spatial.places_from_map(t.map_features, t.area_shapes)
+    stored = read_table_or_empty(spark, out, places.schema)
+    sinks.append_table(places.join(stored, "feature_id", "left_anti"), out)
+    return spark.read.schema(places.schema).parquet(out)
 
 
 def feature_area_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,21 +262,17 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Total steps, squats and push-ups per region (exact text), regions with any reading."""
-    s = Inputs(spark, folder).activity_summaries()
-    return act.activity_totals(s).join(act.regions_with_readings(s), "region")
+    return act.activity_totals(Inputs(spark, folder).activity_summaries(), with_readings=True)
 
 
 def mean_activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Mean quantity per reading of each activity type per region (exact text)."""
-    s = Inputs(spark, folder).activity_summaries()
-    means = act.activity_means(s)
-    return means.join(act.regions_with_readings(s), "region")
+    return act.activity_means(Inputs(spark, folder).activity_summaries(), with_readings=True)
 
 
 def regional_means_export(spark: SparkSession, folder: str) -> DataFrame:
     """Mean steps, squats and push-ups per reading per region, exported as headed CSV."""
-    s = Inputs(spark, folder).activity_summaries()
-    means = act.activity_means(s).join(act.regions_with_readings(s), "region").select(
+    means = act.activity_means(Inputs(spark, folder).activity_summaries(), with_readings=True).select(
         "region", F.col("mean_steps").alias("steps"), F.col("mean_squats").alias("squats"),
         F.col("mean_pushups").alias("pushups"),
     )
@@ -435,9 +438,9 @@ def activity_index_zscore(spark: SparkSession, folder: str) -> DataFrame:
     return idx.activity_index_zscore(i.tables.search_interest, i.activity_summaries())
 
 
-def index_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """One result document per day, stored by day (a rerun replaces the day) and read back."""
-    out = os.path.join(run_folder(spark, "results"), "results")
+def index_snapshot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One result document per day, stored in `<root>/results` (a rerun replaces the day) and read back."""
+    out = os.path.join(root or run_folder(spark, "results"), "results")
     sinks.write_index_snapshot(idx.index_snapshot(activity_index_daily(spark, folder)), out)
     return spark.read.parquet(out).select("day", "timestamp", "result")
 
@@ -463,10 +466,15 @@ def index_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.rolling_mean(activity_index_daily(spark, folder), 7)
 
 
-def frozen_scale_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the four total scalers on the reference week, store the bounds, score every day."""
+def frozen_scale_index(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Score every day with the four total scalers fitted on the reference week.
+
+    The bounds are stored in `<root>/bounds`; a later run with the same root scores with these.
+    """
     i = Inputs(spark, folder)
-    totals = materialized(idx.daily_totals(i.access_documents(), i.activity_summaries()), "totals")
-    out = os.path.join(run_folder(spark, "scalers"), "bounds")
-    sinks.write_table(idx.fit_reference_bounds(totals, *REFERENCE_WEEK), out)
-    return idx.frozen_scale_index(totals, spark.read.parquet(out))
+    totals = materialized(idx.daily_totals(i.access_documents(), i.activity_summaries()))
+    out = os.path.join(root or run_folder(spark, "scalers"), "bounds")
+    fitted = idx.fit_reference_bounds(totals, *REFERENCE_WEEK)
+    if read_table_or_empty(spark, out, fitted.schema).isEmpty():
+        sinks.append_table(fitted, out)
+    return idx.frozen_scale_index(totals, spark.read.schema(fitted.schema).parquet(out))

@@ -34,16 +34,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), f"{job}-{uuid.uuid4().hex}")
 
 
-def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Compute `df` once into a table in the shared folder and return that table.
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the session's checkpoint folder and return the stored rows.
 
     Used for small aggregates that a job reads more than once (a table joined to its own
     statistics, say): the expensive plan below them then runs once, and the lineage is cut, so
-    the loss of an executor later in the job does not recompute it.
+    the loss of an executor later in the job does not recompute it. Spark removes the files once
+    nothing refers to them.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    root, context = shared_root(df.sparkSession), df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return df.checkpoint()
 
 
 def build_session(app: str = "sportmeter", master: str | None = None, shuffle_partitions: int | None = None,
@@ -57,6 +59,7 @@ def build_session(app: str = "sportmeter", master: str | None = None, shuffle_pa
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

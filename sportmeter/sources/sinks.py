@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (
     )
 
 
+def replace_days(df: DataFrame, path: str, days: Sequence[date]) -> None:
+    """Replace the daily results of `days`, all of them: a day without rows in `df` loses those it had.
+
+    Dynamic overwrite leaves a partition alone that gets no row, so such a day gets one row with nothing but its day.
+    """
+    all_days = df.sparkSession.createDataFrame([(d,) for d in days], "day date")
+    replace_partitions(df.join(all_days, "day", "right").select(*df.columns), path, ("day",))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder."""
     df.write.mode("overwrite").option("header", "true").csv(path)
@@ -54,6 +64,12 @@ def publish_events(messages: DataFrame, target: str, fmt: str = "json",
     rows.write.mode("overwrite").options(**(options or {})).format(fmt).save(target)
 
 
-def write_index_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Store one result document per day, replacing a day's document when it is written again."""
-    replace_partitions(snapshot, path, ("day",))
+def write_index_snapshot(snapshot: DataFrame, path: str, days: Sequence[date] | None = None) -> None:
+    """Store one result document per day, replacing a day's document when it is written again.
+
+    With `days`, a document of these days that `snapshot` no longer holds is replaced by an empty one.
+    """
+    if days is None:
+        replace_partitions(snapshot, path, ("day",))
+    else:
+        replace_days(snapshot, path, days)

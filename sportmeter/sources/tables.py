@@ -1,10 +1,14 @@
-"""Reading the input tables of a data folder with their declared schemas."""
+"""Reading the input tables of a data folder with their declared schemas, and tables that jobs keep."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sportmeter.sources.schemas import RAW_TABLES
 
@@ -27,6 +31,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType, days: Sequence[date] | None = None) -> DataFrame:
+    """A stored Parquet table, or an empty frame of its schema when nothing has been written yet.
+
+    With `days`, only the folders of those days are listed and read.
+    """
+    if days is not None and not days:
+        return spark.createDataFrame([], schema)
+    try:
+        if days is None:
+            return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, f"day={{{','.join(map(str, days))}}}"))
+    except AnalysisException as e:
+        if (e.getCondition() or "") == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 class Tables:
     """The input tables of one data folder, read lazily by name."""
 

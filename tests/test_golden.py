@@ -178,7 +178,7 @@ def test_region_with_only_empty_documents_has_no_totals_row(spark):
     msgs = b.envelope(spark, "activities", [b.activity(1, "A", "steps", [3, 4]), b.activity(2, "E", "steps", []),
                                             b.activity(2, "E", "squats", [])])
     s = current_activity_summaries(valid_activity_messages(msgs))
-    totals = act.activity_totals(s).join(act.regions_with_readings(s), "region").collect()
+    totals = act.activity_totals(s, with_readings=True).collect()
     assert [(r["region"], r["total_steps"], r["total_squats"]) for r in totals] == [("A", 7, None)]
-    means = act.activity_means(s).join(act.regions_with_readings(s), "region").collect()
+    means = act.activity_means(s, with_readings=True).collect()
     assert [(r["region"], r["mean_steps"]) for r in means] == [("A", 3.5)]

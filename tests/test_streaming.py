@@ -3,15 +3,18 @@ result equals the batch result over the whole tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from builders import DAY0, access, activity, envelope
 from compare import spark_rows
 from pyspark.sql import functions as F
 
 from sportmeter.plans import jobs, refresh
 from sportmeter.sources.tables import read_table
 from sportmeter.streaming import jobs as stream_jobs
+from sportmeter.streaming.ingest import TopicPaths, message_stream, read_rejects, start_ingest
 
 TABLES = ("activity_messages", "access_messages", "municipality_records", "city_coords", "sport_places",
           "search_interest")
@@ -88,6 +91,73 @@ def test_daily_refresh_is_safe_to_rerun(spark, data_root, tmp_path):
     assert first == spark_rows(daily)
 
 
+@pytest.fixture()
+def emptied_day(spark, tmp_path):
+    """Made-up messages of two days; `add_late()` adds ones that take the first day's region away.
+
+    The late ones come first in arrival order, so they supply the documents' region, which is null.
+    """
+    folder = str(tmp_path / "tables")
+    for t in ("municipality_records", "city_coords", "sport_places", "search_interest"):
+        read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), t).write.parquet(os.path.join(folder, f"{t}.parquet"))
+
+    def write(region, start, offset, days):
+        at = [(DAY0 + d * 86400, offset + d) for d in days]
+        sent = {"activity_messages": ("activities", [(activity(1, region, k, [5, 7], day), 0, 10 * o + n, start) for day, o in at for n, k in enumerate(("steps", "squats", "pushups"))]),
+                "access_messages": ("facilities", [(access(1, 9, "pitch", region, 4.0, day), 0, o, start) for day, o in at])}
+        for t, (topic, rows) in sent.items():
+            envelope(spark, topic, rows).write.mode("append").parquet(os.path.join(folder, f"{t}.parquet"))
+
+    region = read_table(spark, folder, "search_interest").where("day = DATE'2022-08-01'").first()["region"]
+    write(region, dt.datetime(2022, 8, 3, tzinfo=dt.timezone.utc), 100, (0, 1))
+    return folder, lambda: write(None, dt.datetime(2022, 8, 2, tzinfo=dt.timezone.utc), 50, (0,))
+
+
+@pytest.mark.parametrize("name", ["stream_daily_totals", "stream_access_totals", "daily_index_stream"])
+def test_a_late_message_can_empty_a_day(spark, emptied_day, tmp_path, name):
+    folder, add_late = emptied_day
+    run = getattr(stream_jobs, name)
+    before = run(spark, folder, root=str(tmp_path / "run"))
+    assert {str(r["day"]) for r in before.collect()} == {"2022-08-01", "2022-08-02"}
+    add_late()
+    resumed = run(spark, folder, root=str(tmp_path / "run"))
+    assert {str(r["day"]) for r in resumed.collect()} == {"2022-08-02"}
+    assert spark_rows(resumed) == spark_rows(run(spark, folder, root=str(tmp_path / "whole")))
+
+
+def test_daily_refresh_without_messages_and_with_a_late_correction(spark, emptied_day, tmp_path):
+    folder, add_late = emptied_day
+    root = str(tmp_path / "daily")
+    assert refresh.daily_refresh(spark, folder, root=root, day="2022-08-20").count() == 0
+    add_late()
+    assert refresh.daily_refresh(spark, folder, root=root, day="2022-08-20").count() == 0
+    current = spark.read.parquet(os.path.join(root, "current", "activities")).where("day = DATE'2022-08-01'").collect()
+    assert len(current) == 3 and all(r["region"] is None and len(r["activity"]) == 2 for r in current)
+
+
+def test_many_batches_store_a_copied_message_once(spark, tmp_path):
+    one, two = activity(1, "A", "steps", [5]), activity(2, "A", "steps", [6])
+    at = dt.datetime(2022, 8, 1, tzinfo=dt.timezone.utc)
+    source, root = str(tmp_path / "topic"), str(tmp_path / "run")
+    for rows in ([(one, 0, 1, at), (one, 0, 1, at), ("{", 0, 9, at)], [(one, 0, 1, at), (two, 0, 2, at), ("{", 0, 9, at)]):
+        envelope(spark, "activities", rows).coalesce(1).write.mode("append").parquet(source)
+    stream = message_stream(spark, source, "activities", max_files_per_trigger=1)
+    query = start_ingest(stream, "activities", root, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1 and not query.lastProgress.stateOperators
+    paths = TopicPaths(root, "activities")
+    assert sorted(r["kafka_offset"] for r in spark.read.parquet(paths.log).collect()) == [1, 2]
+    assert read_rejects(spark, paths.rejects).count() == 1
+
+
+def test_stored_results_are_found_and_replaced_by_the_next_run(spark, data_root, tmp_path):
+    folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "kept")
+    for job in (jobs.index_snapshot, jobs.places_from_map, jobs.frozen_scale_index):
+        first = spark_rows(job(spark, folder, root=root))
+        assert first and spark_rows(job(spark, folder, root=root)) == first
+    assert spark.read.parquet(os.path.join(root, "bounds")).count() == 1
+
+
 def test_stream_settings_leave_the_session_unchanged(spark, data_root, tmp_path):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
