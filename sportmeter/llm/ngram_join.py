@@ -15,6 +15,10 @@ similar pair is computed:
   compared with the smallest document of its n-gram only; this joins such groups in linear time,
   and the full product is then taken between different groups alone.
 
+* Each entry carries 512 marks of its document's whole set, one for each class of n-grams: whether the set
+  holds an odd number of them. Where the marks of two sets differ, so do the sets, which bounds how
+  much they share. This settles most pairs that are alike but not similar within the product.
+
 Every pair that is left is decided on the whole sets.
 """
 
@@ -35,6 +39,7 @@ from sportmeter.llm.textbytes import Words, mix, order_within, ranges, slices, u
 #: An n-gram in this share of all documents is ordered after the rarer ones. So at most
 #: (mean set size / share) n-grams are, whatever the number of documents.
 FREQUENT_SHARE = 0.002
+MARKS = tuple(f"marks_{i}" for i in range(8))
 
 
 def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,6 +72,18 @@ def set_ids(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
 
 
+def set_marks(values: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+    """512 bits for each set, in eight columns: whether it holds an odd number of values with each ending in nine bits."""
+    bits = np.uint64(1) << (values & np.uint64(63))
+    ends = np.cumsum(sizes)
+    marks = {}
+    for i, name in enumerate(MARKS):
+        total = np.zeros(len(values) + 1, np.uint64)
+        np.bitwise_xor.accumulate(np.where(values >> np.uint64(6) & np.uint64(7) == i, bits, np.uint64(0)), out=total[1:])
+        marks[name] = (total[ends] ^ total[ends - sizes]).view(np.int64)
+    return marks
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and a row for each n-gram that is frequent in its slice of them."""
     for part in slices(batches):
@@ -83,7 +100,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(gram, node, size) of the entries that a similar pair must share; equal sets once in a task."""
+    """(gram, node, size, marks) of the entries that a similar pair must share; equal sets once in a task."""
     done = np.zeros(0, np.int64)
     for part in slices(batches):
         values, doc, sizes = gram_sets(part.column("text"), width)
@@ -96,7 +113,8 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
         order = order_within(doc, values | (late.astype(np.uint64) << np.uint64(63)))
         keep = np.where(fresh, prefix_length(sizes, percent), 0)
         at = order[ranges(np.cumsum(sizes) - sizes, keep)]
-        yield pa.record_batch({"gram": values[at].astype(np.int64), "node": np.repeat(nodes, keep), "size": np.repeat(sizes, keep).astype(np.int32)})
+        yield pa.record_batch({"gram": values[at].astype(np.int64), "node": np.repeat(nodes, keep), "size": np.repeat(sizes, keep).astype(np.int32),
+                               **{name: np.repeat(m, keep) for name, m in set_marks(values, sizes).items()}})
 
 
 def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -136,7 +154,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     least = FREQUENT_SHARE * profiles.count()
     frequent = np.array([r[0] for r in seen.where("gram").groupBy("node").agg(F.sum("size").alias("n")).where(F.col("n") >= least).select("node").toLocalIterator()], np.int64)
 
-    entries = docs.mapInArrow(partial(_prefixes, width=width, percent=percent, frequent=np.sort(frequent).astype(np.uint64)), "gram long, node long, size int")
+    entries = docs.mapInArrow(partial(_prefixes, width=width, percent=percent, frequent=np.sort(frequent).astype(np.uint64)), "gram long, node long, size int, " + ", ".join(f"{m} long" for m in MARKS))
     same = Window.partitionBy("gram")
     postings = stored(entries.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi")).where("lo <> hi").drop("hi"), "postings")
 
@@ -161,12 +179,15 @@ def first_of_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
 
 def _between_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different groups that can still be similar by what their prefixes share."""
-    entries = postings.select("gram", "node", "size").distinct().join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    entries = postings.drop("lo").distinct().join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     same = Window.partitionBy("gram")
     entries = stored(entries.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi")).where("lo <> hi").drop("lo", "hi"), "entries")
-    x, y = (entries.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "component"))) for k in "ab")
+    x, y = (entries.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "component", *MARKS))) for k in "ab")
     close = f"component_a <> component_b and node_a < node_b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
-    shared = x.join(y, "gram").where(close).groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("n"))
+    # Sets that differ in at least d n-grams share at most half of what is left of both.
+    differing = " + ".join(f"bit_count({m}_a ^ {m}_b)" for m in MARKS)
+    bounded = f"(size_a + size_b - ({differing})) * {100 + percent} >= {2 * percent} * (size_a + size_b)"
+    shared = x.join(y, "gram").where(close).where(bounded).groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("n"))
     # Entries after the prefixes: a set of n has ceil(percent * n / 100) - 1 of them.
     left = f"greatest(ceil({percent} * size_a / 100), ceil({percent} * size_b / 100)) - 1"
     return shared.where(f"(n + {left}) * {100 + percent} >= {percent} * (size_a + size_b)").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))

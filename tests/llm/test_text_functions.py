@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sportmeter.llm.ngram_join import set_marks
 from sportmeter.llm.pieces import codec, read_model
 from sportmeter.llm.quality_rules import token_entropy
 from sportmeter.llm.textstats import TextStats
@@ -57,3 +58,16 @@ def test_text_counts_equal_plain_counts():
 def test_token_entropy():
     ids, counts = np.array([5, 5, 5, 5, 1, 2, 3, 4]), np.array([4, 0, 4])
     assert token_entropy(ids, counts).tolist() == [0.0, 0.0, 2.0]
+
+
+def test_set_marks_never_differ_in_more_places_than_the_sets():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 2**63, 900, dtype=np.uint64)
+    sets = [set(), set(pool[:1].tolist()), *(set(rng.choice(pool, rng.integers(1, 800), replace=False).tolist()) for _ in range(30))]
+    sizes = np.array([len(s) for s in sets])
+    columns = set_marks(np.array([v for s in sets for v in sorted(s)], np.uint64), sizes)
+    marks = np.stack(list(columns.values()), axis=1).view(np.uint64)
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets):
+            differing = int(np.bitwise_count(marks[a] ^ marks[b]).sum())
+            assert differing <= len(x ^ y) and (len(x ^ y) - differing) % 2 == 0
