@@ -1,7 +1,8 @@
 """Finding license text in documents with ordered signature rules.
 
 A text is seen as its words in lower case. Each rule has a keyword, a regular expression over the
-words, a label and a place in the order. A single expression looks for any keyword first, so
+words, a label and a place in the order. Whatever the expression matches holds a word that is the
+keyword, alone or with a version after it ("gplv3"). A single expression looks for any keyword first, so
 most texts meet no rule; the others meet only the rules whose keyword they hold. Where one
 detection lies within another, the one whose rule comes first stays.
 
@@ -29,15 +30,15 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Sentences that only one license (or family) holds: keyword, expression, label.
 CLAUSES = (
     ("granted", r"permission is hereby granted free of charge to any person obtaining a copy", "mit"),
-    ("fitness", r"the software is provided as is without warranty of any kind express or implied", "mit"),
-    ("redistribution", r"redistributions? and use in source and binary forms with or without modification are permitted", "bsd"),
+    ("implied", r"the software is provided as is without warranty of any kind express or implied", "mit"),
+    ("binary", r"redistributions? and use in source and binary forms with or without modification are permitted", "bsd"),
     ("endorse", r"neither the name of .{1,80} nor the names of its contributors may be used to endorse", "bsd-3-clause"),
     ("redistributions", r"redistributions in binary form must reproduce the above copyright notice", "bsd"),
     ("purpose", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc"),
     ("warranty", r"this program is distributed in the hope that it will be useful but without any warranty", "gpl"),
     ("redistribute", r"you can redistribute it and or modify it under the terms of the gnu (?:lesser |affero |library )?general public license", "gpl"),
     ("unencumbered", r"this is free and unencumbered software released into the public domain", "unlicense"),
-    ("wtf", r"do what the fuck you want to public license", "wtfpl"),
+    ("fuck", r"do what the fuck you want to public license", "wtfpl"),
     ("compliance", r"you may not use this file except in compliance with the license", "apache-2.0"),
     ("mozilla", r"this source code form is subject to the terms of the mozilla public license", "mpl-2.0"),
     ("misrepresented", r"the origin of this software must not be misrepresented", "zlib"),
@@ -51,7 +52,7 @@ CLAUSES = (
 NAMES = (
     ("mit", r"mit", "mit"), ("expat", r"expat", "mit"), ("x11", r"x11", "x11"), ("isc", r"isc", "isc"), ("zlib", r"zlib(?: libpng)?", "zlib"),
     ("apache", r"apache(?: software)?(?: license)?(?: version)? (?:2|2 0)", "apache-2.0"), ("apache", r"apache(?: software)?", "apache"),
-    ("bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", "bsd-2-clause"), ("bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)", "bsd-3-clause"), ("bsd", r"(?:0bsd|bsd zero clause)", "0bsd"), ("bsd", r"bsd", "bsd"),
+    ("bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)", "bsd-2-clause"), ("freebsd", r"freebsd", "bsd-2-clause"), ("bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)", "bsd-3-clause"), ("0bsd", r"0bsd", "0bsd"), ("bsd", r"bsd zero clause", "0bsd"), ("bsd", r"bsd", "bsd"),
     ("agpl", r"(?:gnu )?agpl(?: ?v?3(?: 0)?)?", "agpl"), ("affero", r"(?:gnu )?affero general public", "agpl"),
     ("lgpl", r"(?:gnu )?lgpl(?: ?v?\d(?: \d)?)?", "lgpl"), ("lesser", r"(?:gnu )?lesser general public", "lgpl"), ("library", r"(?:gnu )?library general public", "lgpl"),
     ("gpl", r"(?:gnu )?gpl ?v?2(?: 0)?", "gpl-2.0"), ("gpl", r"(?:gnu )?gpl ?v?3(?: 0)?", "gpl-3.0"), ("gpl", r"(?:gnu )?gpl", "gpl"), ("gnu", r"gnu general public", "gpl"), ("gfdl", r"(?:gnu )?gfdl", "gfdl"), ("documentation", r"(?:gnu )?free documentation", "gfdl"),
@@ -60,8 +61,10 @@ NAMES = (
     ("eupl", r"eupl(?: ?1 \d)?", "eupl"), ("european", r"european union public", "eupl"), ("microsoft", r"microsoft public", "ms-pl"), ("ofl", r"(?:sil )?ofl(?: 1 1)?", "ofl"), ("font", r"(?:sil )?open font", "ofl"), ("postgresql", r"postgresql", "postgresql"), ("ruby", r"ruby", "ruby"), ("openssl", r"openssl", "openssl"),
     ("cc0", r"cc0(?: 1 0)?(?: universal)?", "cc0"), ("cc", r"cc by sa(?: \d \d)?", "cc-by-sa"), ("cc", r"cc by nc sa(?: \d \d)?", "cc-by-nc-sa"), ("cc", r"cc by nc nd(?: \d \d)?", "cc-by-nc-nd"), ("cc", r"cc by nc(?: \d \d)?", "cc-by-nc"), ("cc", r"cc by nd(?: \d \d)?", "cc-by-nd"),
     ("attribution", r"(?:creative commons )?attribution sharealike", "cc-by-sa"), ("attribution", r"(?:creative commons )?attribution non ?commercial", "cc-by-nc"), ("attribution", r"(?:creative commons )?attribution no ?deriv(?:ative)?s", "cc-by-nd"), ("commons", r"creative commons", "creative-commons"),
-    ("odbl", r"(?:open database|odbl)", "odbl"), ("proprietary", r"proprietary", "proprietary"), ("commercial", r"commercial", "commercial"),
+    ("database", r"open database", "odbl"), ("odbl", r"odbl", "odbl"), ("proprietary", r"proprietary", "proprietary"), ("commercial", r"commercial", "commercial"),
 )
+#: What may follow a keyword within its word.
+VERSION = "(?:v?[0-9])?"
 #: Ways in which a text names its license: expression around the name, and how sure that is.
 FORMS = (
     (r"spdx licen[sc]e identifier {}", 1.0),
@@ -111,14 +114,14 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     rules = signature_rules()
     keywords = sorted({k for k, *_ in rules} | {p.split()[0] for p in PHRASES})
-    gate = f"(?:^|{BETWEEN})(?i:{'|'.join(keywords)})(?!{WORD})"
+    gate = f"(?:^|{BETWEEN})(?i:(?:{'|'.join(keywords)}){VERSION})(?!{WORD})"
     docs = text_columns(docs, key, text).withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(f"{WORD}++")), F.lit(0)).cast("long"))
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = F.concat(F.lit(" "), F.trim(F.translate(F.regexp_replace("text", f"{BETWEEN}+", " "), capitals, capitals.lower())), F.lit(" "))
     docs = docs.withColumn("words", F.when(F.col("text").rlike(gate), words)).drop("text")
 
     table = F.array(*(F.struct(F.lit(i).alias("order"), F.lit(k).alias("keyword"), F.lit(e).alias("expression"), F.lit(label).alias("label"), F.lit(sure).alias("sure")) for i, (k, e, label, sure) in enumerate(rules)))
-    called = F.filter(table, lambda r: F.contains(F.col("words"), F.concat(F.lit(" "), r["keyword"], F.lit(" "))))
+    called = F.filter(table, lambda r: F.contains(F.col("words"), F.concat(F.lit(" "), r["keyword"])))
     found = F.flatten(F.transform(called, lambda r: F.transform(_places(F.col("words"), r["expression"]), lambda m: F.struct(
         r["order"].alias("order"), r["label"].alias("label"), m["first"].alias("first"), m["last"].alias("last"), r["sure"].alias("sure")))))
     docs = docs.withColumn("all", F.when(F.col("words").isNotNull(), found))

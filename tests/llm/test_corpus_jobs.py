@@ -119,6 +119,36 @@ def test_an_inner_detection_gives_way_to_an_earlier_rule(spark):
     assert [(d.first, d.last) for d in row.detections] == [(1, 5)]
 
 
+#: A way to write each of licenses.NAMES, in their order.
+NAMED = (
+    "MIT", "Expat", "X11", "ISC", "zlib/libpng", "Apache-2.0", "Apache Software", "Simplified BSD", "FreeBSD", "3-clause BSD", "0BSD", "BSD Zero Clause", "BSD",
+    "AGPLv3", "GNU Affero General Public", "LGPLv2.1", "GNU Lesser General Public", "Library General Public", "GPLv2", "GPLv3", "GPL", "GNU General Public", "GFDL", "GNU Free Documentation",
+    "MPL2", "Mozilla Public", "Eclipse Public", "EPL2", "CDDL1.1", "Common Development and Distribution", "Artistic", "Boost Software", "BSL-1.0", "Unlicense", "WTFPL", "Python Software Foundation", "PSF",
+    "EUPL1.2", "European Union Public", "Microsoft Public", "OFL", "SIL Open Font", "PostgreSQL", "Ruby", "OpenSSL",
+    "CC0", "CC BY-SA 4.0", "CC BY-NC-SA", "CC BY-NC-ND", "CC BY-NC", "CC BY-ND", "Attribution-ShareAlike", "Attribution-NonCommercial", "Attribution-NoDerivs", "Creative Commons",
+    "Open Database", "ODbL", "proprietary", "commercial",
+)
+#: The sentence of each of licenses.CLAUSES, in their order.
+SENTENCES = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy", "The software is provided \"as is\", without warranty of any kind, express or implied",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted", "Neither the name of the author nor the names of its contributors may be used to endorse",
+    "Redistributions in binary form must reproduce the above copyright notice", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "This program is distributed in the hope that it will be useful, but without any warranty", "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "This is free and unencumbered software released into the public domain", "Do what the fuck you want to public license", "you may not use this file except in compliance with the License",
+    "This Source Code Form is subject to the terms of the Mozilla Public License", "The origin of this software must not be misrepresented", "dedicated to the public domain",
+    "has waived all copyright and related or neighboring rights", "Copyright (c) 2019", "No part of this book may be reproduced",
+)
+
+
+def test_every_license_is_found_by_its_name_or_sentence_alone(spark):
+    forms = ("licensed under {}", "A {} license.")
+    wanted = [(form.format(name), label) for name, (*_, label) in zip(NAMED, licenses.NAMES, strict=True) for form in forms]
+    wanted += [(text, label) for text, (*_, label) in zip(SENTENCES, licenses.CLAUSES, strict=True)]
+    wanted.append((SENTENCES[2].replace("Redistribution", "Redistributions"), "bsd"))
+    found = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(table(spark, [text for text, _ in wanted])).collect()}
+    assert [(text, label, found[i]) for i, (text, label) in enumerate(wanted) if label not in found[i]] == []
+
+
 def test_mix_meets_targets(spark):
     docs = table(spark, [None, ""] + ["w " * (i % 9 + 1) for i in range(600)], sources="aaaaaaaaab")
     mix = mixing.mix_sources(docs).toPandas()
