@@ -1,4 +1,4 @@
-"""Removing lines that nearly equal an earlier line of any document.
+"""Removing lines that equal or nearly equal an earlier line of any document.
 
 Two lines are near when one changed, added or missing word turns one into the other. Such lines
 share a variant: the words that are left when one word is deleted. So every line emits all of
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from sportmeter.llm.store import sent_if_small, stored, text_columns
 
-#: Lines with fewer words are never removed: a one-word edit makes another line of them.
+#: Lines with fewer words are removed only as exact repeats: a one-word edit makes another line of them.
 MIN_WORDS = 6
+#: Characters of scripts written without spaces (Thai to Burmese, Khmer, Chinese and Japanese). Each is
+#: compared like a word of its own, and two count as much as a word towards the length of a line.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3000-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF\x{20000}-\x{3FFFF}]"
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    apart = F.when(F.length(line) < F.octet_length(line), F.regexp_replace(line, UNSPACED, " $0 ")).otherwise(line)
+    return F.filter(F.split(apart, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
 def _without(words: Column, i: Column) -> Column:
@@ -33,8 +37,11 @@ def _without(words: Column, i: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, line, words, long) of the lines with a word; `long` marks those that near lines are looked for."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.select("doc_id", "line", _words(F.col("text")).alias("words")).where(F.size("words") >= min_words)
+    unspaced = F.when(F.length("text") < F.octet_length("text"), F.regexp_count("text", F.lit(UNSPACED))).otherwise(0)
+    return lines.select("doc_id", "line", _words(F.col("text")).alias("words"), unspaced.alias("unspaced")).where(F.size("words") > 0).select(
+        "doc_id", "line", "words", (F.size("words") - F.col("unspaced") / 2 >= min_words).alias("long"))
 
 
 def near_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -42,13 +49,13 @@ def near_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     half = F.expr("array(int(size(words) / 2), int((size(words) - 1) / 2))")
     halves = F.flatten(F.transform(F.array_distinct(half), lambda h: F.array(
         F.xxhash64(F.lit("head"), h, F.array_join(F.slice("words", 1, h), " ")), F.xxhash64(F.lit("tail"), h, F.array_join(F.slice("words", F.size("words") - h + 1, h), " ")))))
-    lines = stored(_lines(docs, min_words).select("doc_id", "line", F.xxhash64(F.array_join("words", " ")).alias("code"), halves.alias("halves")), "lines")
+    lines = stored(_lines(docs, min_words).select("doc_id", "line", F.xxhash64(F.array_join("words", " ")).alias("code"), F.when(F.col("long"), halves).alias("halves")), "lines")
     distinct = stored(lines.groupBy("code").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"), F.min("halves").alias("halves")), "distinct")
 
     keys = distinct.select("code", "first", F.explode("halves").alias("half"))
     shared = keys.groupBy("half").agg(F.min("code").alias("a"), F.max("code").alias("b")).where("a <> b").select("half")
     alike = stored(keys.join(shared, "half", "left_semi").select("first.doc_id", "first.line", "code").distinct(), "alike")
-    words = _lines(docs, min_words).join(sent_if_small(alike), ["doc_id", "line"])
+    words = _lines(docs, min_words).where("long").join(sent_if_small(alike), ["doc_id", "line"])
     near = distinct.limit(0).select("code")
     if not alike.isEmpty():
         near = _with_earlier_neighbour(stored(words.select("code", F.struct("doc_id", "line").alias("first"), "words"), "words"))
@@ -77,10 +84,11 @@ def _with_earlier_neighbour(lines: DataFrame) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_lines, n_removed, text): every document without the lines that an earlier one nearly equals.
+    """(doc_id, n_lines, n_removed, text): every document without the lines that an earlier one equals or nearly equals.
 
     "Earlier" is a smaller key, or a line further up in the same text. Lines are cut at line feeds,
-    and words at ASCII white space. Lines under `min_words` words stay. The earliest of a chain of
+    and words at ASCII white space and around characters of UNSPACED. Lines under `min_words` words go only
+    if an earlier one has the same words; lines without a word stay. The earliest of a chain of
     near lines stays even if later ones are near only to each other. A null text stays null with
     0 lines. Keys must be unique: repeated rows lose the same lines. Other columns are ignored.
     """

@@ -61,14 +61,20 @@ def test_line_dedup_equals_all_pairs(spark):
         left = []
         for line in (t or "").split("\n"):
             words = line.split()
-            if len(words) < 6 or not any(near(words, o) for o in seen):
+            if not words or not (any(near(words, o) for o in seen if len(o) >= 6) if len(words) >= 6 else words in seen):
                 left.append(line)
-            if len(words) >= 6:
-                seen.append(words)
+            seen.append(words)
         expected[i] = None if t is None else "\n".join(left)
     assert {r.doc_id: r.text for r in line_dedup.dedup_lines(table(spark, texts)).collect()} == expected
 
 
+def test_short_lines_go_as_exact_repeats_and_unspaced_lines_by_their_characters(spark):
+    chinese, thai = "图书馆将在星期二下午举行会议讨论新的开放时间。", "ห้องสมุดจะเปิดให้บริการในวันอังคาร"
+    texts = ["Read more\n第二章\n" + chinese, "Read  more\nRead less\n\n第三章\n" + thai, chinese.replace("二", "三") + "\nnew\n第二章", thai + "\n" + chinese + "\n\n"]
+    got = {r.doc_id: (r.n_removed, r.text) for r in line_dedup.dedup_lines(table(spark, texts)).collect()}
+    assert got == {0: (0, texts[0]), 1: (1, "Read less\n\n第三章\n" + thai), 2: (2, "new"), 3: (2, "\n")}
+
+
 def test_repeated_passages_equal_a_scan(spark):
     rng = random.Random(6)
     passages = ["".join(rng.choice("abcdé \n") for _ in range(rng.randint(60, 260))) for _ in range(12)]
