@@ -189,6 +189,19 @@ def test_rules_reject_repetition_and_keep_prose(spark):
     assert got == {0: True, 1: False, 2: False, 3: False}
 
 
+def test_rules_tell_text_from_noise_in_scripts_beyond_latin(spark):
+    # Sentences and noise are made up for the test.
+    korean = "위원회는 화요일에 모여 새 도서관에 대해 논의했다. 여러 위원들은 건물 비용을 어떻게 지불할 것인지, 그리고 겨울이 시작되기 전에 문을 열 수 있는지 물었다. 시장은 자금이 이미 준비되어 있다고 말했다."
+    hindi = "समिति ने मंगलवार को नए पुस्तकालय पर चर्चा करने के लिए बैठक की। कई सदस्यों ने पूछा कि भवन का भुगतान कैसे किया जाएगा और क्या यह सर्दी शुरू होने से पहले खुल सकता है।"
+    chinese = "委员会 星期二 开会 讨论 新 图书馆 的 建设。 几位 成员 询问 这座 建筑 的 费用 如何 支付, 以及 它 能否 在 冬天 开始 之前 开放。"
+    georgian = "კომიტეტი სამშაბათს შეიკრიბა ახალი ბიბლიოთეკის განსახილველად. რამდენიმე წევრმა იკითხა, როგორ გადაიხდიდნენ შენობის საფასურს და შეიძლებოდა თუ არა მისი გახსნა ზამთრის დაწყებამდე."
+    rng = random.Random(8)
+    blocks = [(0xE000, 0xF8FF), (0x1F300, 0x1F64F), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3), (0x904, 0x94D)]
+    noise = [" ".join("".join(chr(rng.randint(*block)) for _ in range(rng.randint(2, 7))) for _ in range(40)) for block in blocks]
+    got = {r.doc_id: r.kept for r in quality_rules.judge_documents(table(spark, [korean, hindi, chinese, georgian, *noise]), pieces.read_model(MODEL)).collect()}
+    assert [got[i] for i in range(9)] == [True] * 4 + [False] * 5
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, model = table(spark, ["x"]).where("doc_id < 0"), pieces.read_model(MODEL)
     results = [ngram_join.similar_groups(docs), line_dedup.dedup_lines(docs), repeats.remove_repeats(docs), licenses.scan_licenses(docs), mixing.mix_sources(docs), pieces.encode_documents(docs, model), quality_rules.judge_documents(docs, model)]
