@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportmeter.llm import classifier, licenses, line_dedup, metric_join, mixing, ngram_join, pieces, quality_rules, repeats, warc
+from sportmeter.llm import classifier, importance, licenses, line_dedup, metric_join, mixing, ngram_join, pieces, quality_rules, repeats, warc, word_graph
 from sportmeter.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -71,3 +71,13 @@ def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
     known = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
     scores = classifier.quality_scores(read_table(spark, folder, "documents"), known)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark texts."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10, longest=1)
+
+
+def shared_word_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 13 words or more of an earlier one."""
+    return word_graph.without_shared_passages(read_table(spark, folder, "documents")).drop("kept")
