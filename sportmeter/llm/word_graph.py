@@ -27,11 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sportmeter.llm.store import BROADCAST_BYTES, stored, text_columns
+from sportmeter.llm.store import stored, text_columns
 from sportmeter.llm.textbytes import Words, mix, ranges, slices, utf8, window_hashes, windows_within
 
 WIDTH = 13
 MARK = 4
+LOCATED = "mark long, path long, doc_id long, start int, edges int, known boolean"
+#: Whether an earlier document holds the same path.
+REPEATED = "known or doc_id > min(doc_id) over (partition by mark, path)"
 
 
 def _edges(words: Words, width: int, mark: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,8 +47,25 @@ def _edges(words: Words, width: int, mark: int) -> tuple[np.ndarray, np.ndarray]
     return edges, marks
 
 
+def _located(marks: np.ndarray, content: np.ndarray, ids: np.ndarray, start: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    """Paths with their source coordinates. Those that an earlier document of the batch holds are settled at once.
+
+    So each batch sends a passage to its mark only once, however many documents hold it.
+    """
+    order = np.lexsort((ids, content))
+    heads = np.flatnonzero(np.append(True, np.diff(content[order]) != 0)[:len(order)])
+    known = np.zeros(len(content), bool)
+    known[order] = ids[order] > np.repeat(ids[order][heads], np.diff(np.append(heads, len(order))))
+    # Settled paths that follow one another are one stretch. They need no mark; theirs spreads them evenly.
+    joins = known[1:] & known[:-1] & (ids[1:] == ids[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    heads = np.flatnonzero(np.append(True, ~joins)[:len(known)])
+    known, marks, content, ids, start = (x[heads] for x in (known, marks, content, ids, start))
+    return pa.record_batch({"mark": np.where(known, mix(content ^ ids.astype(np.uint64)), marks).view(np.int64), "path": content.view(np.int64), "doc_id": ids,
+                            "start": start.astype(np.int32), "edges": np.diff(np.append(np.append(0, np.cumsum(count))[heads], count.sum())).astype(np.int32), "known": known})
+
+
 def _paths(batches: Iterator[pa.RecordBatch], width: int, mark: int) -> Iterator[pa.RecordBatch]:
-    """Compacted paths of each text. Those that an earlier text of the batch holds are settled at once."""
+    """Compacted paths of each text."""
     for batch in slices(batches):
         words = Words(*utf8(batch.column("text")))
         at = windows_within(words.bounds, width)
@@ -59,20 +79,7 @@ def _paths(batches: Iterator[pa.RecordBatch], width: int, mark: int) -> Iterator
         total = np.zeros(len(edges) + 1, np.uint64)
         np.cumsum(mix(edges), out=total[1:])
         path = mix(total[begin + count] - total[begin] + count.astype(np.uint64))
-        ids = batch.column("doc_id").cast(pa.int64()).to_numpy()[doc]
-        start = begin - words.bounds[doc]
-        order = np.lexsort((ids, path))
-        heads = np.flatnonzero(np.append(True, np.diff(path[order]) != 0))
-        earliest = np.repeat(ids[order][heads], np.diff(np.append(heads, len(order))))
-        known = np.zeros(len(path), bool)
-        known[order] = ids[order] > earliest
-        # Settled paths that follow one another are one stretch. They need no mark; theirs spreads them evenly.
-        joins = known[1:] & known[:-1] & (doc[1:] == doc[:-1])
-        heads = np.flatnonzero(np.append(True, ~joins))
-        count = np.add.reduceat(count, heads)
-        known, begin, ids, start, path = known[heads], begin[heads], ids[heads], start[heads], path[heads]
-        yield pa.record_batch({"mark": np.where(known, mix(path ^ ids.astype(np.uint64)), marks[begin]).view(np.int64), "path": path.view(np.int64), "doc_id": ids,
-                               "start": start.astype(np.int32), "edges": count.astype(np.int32), "known": known})
+        yield _located(marks[begin], path, batch.column("doc_id").cast(pa.int64()).to_numpy()[doc], begin - words.bounds[doc], count)
 
 
 def _stretches(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,8 +96,7 @@ def _apart(batches: Iterator[pa.RecordBatch], width: int, mark: int) -> Iterator
         start, count, doc = _stretches(batch.column("stretches"))
         at = ranges(words.bounds[doc] + start, count)
         doc = np.repeat(doc, count)
-        yield pa.record_batch({"mark": marks[at].view(np.int64), "edge": edges[at].view(np.int64), "doc_id": batch.column("doc_id").cast(pa.int64()).to_numpy()[doc],
-                               "start": (at - words.bounds[doc]).astype(np.int32)})
+        yield _located(marks[at], edges[at], batch.column("doc_id").cast(pa.int64()).to_numpy()[doc], at - words.bounds[doc], np.ones(len(at), np.int64))
 
 
 def _kept(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -123,25 +129,22 @@ def without_shared_passages(docs: DataFrame, width: int = WIDTH, mark: int = MAR
     key count as one document and lose nothing to each other. Other columns are ignored.
     """
     docs = text_columns(docs, key, text)
-    paths = docs.mapInArrow(partial(_paths, width=width, mark=mark), "mark long, path long, doc_id long, start int, edges int, known boolean").repartition("mark")
-    alike, around = Window.partitionBy("mark", "path"), Window.partitionBy("mark")
-    joined = paths.withColumn("repeated", F.col("known") | (F.col("doc_id") > F.min("doc_id").over(alike))).withColumn("branches", F.min("path").over(around) != F.max("path").over(around))
+    paths = docs.mapInArrow(partial(_paths, width=width, mark=mark), LOCATED).repartition("mark")
+    around = Window.partitionBy("mark")
+    joined = paths.withColumn("repeated", F.expr(REPEATED)).withColumn("branches", F.min("path").over(around) != F.max("path").over(around))
     joined = stored(joined.where("repeated or branches").select("doc_id", "start", "edges", "repeated"), "paths")
 
-    branching = stored(_by_document(joined.where("not repeated")), "branching")
-    edges = docs.join(_sent_by_length(branching), "doc_id").mapInArrow(partial(_apart, width=width, mark=mark), "mark long, edge long, doc_id long, start int")
-    later = edges.withColumn("first", F.min("doc_id").over(Window.partitionBy("mark", "edge"))).where("doc_id > first")
-    gone = stored(_by_document(joined.where("repeated").select("doc_id", "start", "edges").union(later.select("doc_id", "start", F.lit(1)))), "gone")
+    edges = _with_stretches(docs, joined.where("not repeated"), "inner").mapInArrow(partial(_apart, width=width, mark=mark), LOCATED)
+    later = edges.withColumn("repeated", F.expr(REPEATED)).where("repeated").select("doc_id", "start", "edges")
+    gone = joined.where("repeated").select("doc_id", "start", "edges").union(later)
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
-    return docs.join(_sent_by_length(gone), "doc_id", "left").mapInArrow(partial(_kept, width=width), schema)
-
+    return _with_stretches(docs, gone, "left").mapInArrow(partial(_kept, width=width), schema)
 
-def _by_document(stretches: DataFrame) -> DataFrame:
-    """The stretches of each document as one list, which is no longer than its text."""
-    return stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("stretches"))
 
+def _with_stretches(docs: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
+    """Add to each document the list of its stretches, which is no longer than its text.
 
-def _sent_by_length(lists: DataFrame) -> DataFrame:
-    """Stored lists, sent to all executors if they are small as a whole."""
-    total = lists.agg(F.sum(F.size("stretches") + 2)).first()[0] or 0
-    return F.broadcast(lists) if total * 16 <= BROADCAST_BYTES else lists
+    The lists grow with the corpus, so both sides are exchanged by key at every size.
+    """
+    lists = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("stretches"))
+    return docs.join(lists.hint("merge"), "doc_id", how)
