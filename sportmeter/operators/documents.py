@@ -92,6 +92,38 @@ def current_access_documents(log: DataFrame) -> DataFrame:
     return docs.select(*ACCESS_KEY, "first.typology", "first.region", "accesses", "last_arrival")
 
 
+def in_time(arrival: str = "broker_ts") -> Column:
+    """True for what arrived before the midnight (UTC) two days after its own day."""
+    return F.unix_seconds(arrival) < (F.unix_date("day").cast("bigint") + 2) * F.lit(SECONDS_PER_DAY)
+
+
+def _two_versions(log: DataFrame, key: tuple[str, ...], first: tuple[str, ...], last: Column) -> DataFrame:
+    """Each document from all messages (`now`) and from those in time (`then`, NULL without any), in one pass."""
+    seq = arrival_order()
+    rows = log.select(*key, F.struct(*first).alias("first"), last.alias("last"), seq.alias("seq"), F.when(in_time(), seq).alias("early"))
+
+    def version(order: str) -> Column:
+        return F.struct(F.min_by("first", order).alias("first"), F.max_by("last", order).alias("last"))
+
+    return rows.groupBy(*key).agg(version("seq").alias("now"), F.when(F.count("early") > 0, version("early")).alias("then"))
+
+
+def activity_versions(log: DataFrame) -> DataFrame:
+    """Activity summaries as they are (`now`) and as the messages that arrived in time make them (`then`)."""
+    return _two_versions(log, ACTIVITY_KEY, ("region",), reading_summary("activity"))
+
+
+def access_versions(log: DataFrame) -> DataFrame:
+    """Access documents as they are (`now`) and as the messages that arrived in time make them (`then`)."""
+    return _two_versions(log, ACCESS_KEY, ("typology", "region"), F.struct("accesses"))
+
+
+def version_of(documents: DataFrame, version: str) -> DataFrame:
+    """The documents of one version ('now' or 'then'), with the columns of current documents."""
+    key = [c for c in documents.columns if c not in ("now", "then")]
+    return documents.where(F.col(version).isNotNull()).select(*key, f"{version}.first.*", f"{version}.last.*")
+
+
 def activity_documents_of_type(docs: DataFrame, activity_type: str | None = None) -> DataFrame:
     """Stored current activity documents, all of them or one activity type (exact text)."""
     return docs if activity_type is None else docs.where(F.col("type") == F.lit(activity_type))
@@ -210,8 +242,7 @@ def delivery_report(activity_log: DataFrame, access_log: DataFrame) -> DataFrame
 
 
 def _late(docs: DataFrame, topic: str) -> DataFrame:
-    deadline = (F.unix_date("day").cast("bigint") + F.lit(2)) * F.lit(SECONDS_PER_DAY)
-    late = F.unix_seconds("last_arrival") >= deadline
+    late = ~in_time("last_arrival")
     return docs.groupBy("day").agg(
         F.count("*").alias("documents"),
         F.count_if(late).alias("late_documents"),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportmeter.functions.text import address, region_key
+from sportmeter.functions.text import address, point, region_key
+from sportmeter.operators.tables import update_by_key
 
 # Known bad cell of the cities export: the municipality whose region field is blank.
 REGION_FIXES: dict[int, str] = {1000002: "Piana Verde"}
@@ -65,6 +66,42 @@ def municipalities(records: DataFrame, coords: DataFrame, fixes: Mapping[int, st
     return kept.join(clean_coordinates(coords), "istat", "left").select(*MUNICIPALITY_COLUMNS)
 
 
+def delivered_municipalities(records: DataFrame, fixes: Mapping[int, str] | None = None) -> DataFrame:
+    """Municipalities from the `records` of delivered files (file_name, received_at, records).
+
+    Of records with one code the last delivered counts: by time, then file name, then place in the
+    file. Missing text is empty. Coordinates are the record's own.
+    """
+    fixes = REGION_FIXES if fixes is None else fixes
+    rows = drop_trailer_records(records.select("file_name", "received_at", F.posexplode("records").alias("place", "r")).select("*", "r.*"))
+    text = {name: F.coalesce(F.col(raw), F.lit("")) for name, raw in (("municipality", "comune"), ("province", "provincia"), ("region", "regione"))}
+    kept = rows.withColumn("istat", F.col("istat").try_cast("bigint")).where("istat is not null").select(
+        "istat", F.struct(*(c.alias(name) for name, c in text.items()), F.col("residenti").try_cast("bigint").alias("population"), point("lat", "lng").alias("p")).alias("m"),
+        F.struct("received_at", "file_name", "place").alias("at"))
+    latest = kept.groupBy("istat").agg(F.max_by("m", "at").alias("m")).select("istat", "m.*").select("*", "p.*")
+    return patch_values(latest, fixes, "istat", "region").select(*MUNICIPALITY_COLUMNS)
+
+
+def municipality_changes(before: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered municipalities that `before` lacks ('added') or holds with other values ('changed')."""
+    values = F.struct(*MUNICIPALITY_COLUMNS[1:5], coordinates())
+    old = before.select("istat", values.alias("old"))
+    both = delivered.select("istat", values.alias("new")).join(old, "istat", "left")
+    change = F.when(F.col("old").isNull(), "added").when(~F.col("new").eqNullSafe(F.col("old")), "changed")
+    return both.withColumn("change", change).where("change is not null").select("istat", "change", "new.*")
+
+
+def coordinates() -> Column:
+    """(lat, lng) as one value, NULL if either is missing."""
+    return F.when(F.col("lat").isNotNull() & F.col("lng").isNotNull(), point("lat", "lng")).alias("coords")
+
+
+def refreshed_municipalities(before: DataFrame, delivered: DataFrame) -> DataFrame:
+    """`before` with the delivered values in place of its own, and the municipalities it lacked."""
+    updated = update_by_key(before, delivered, ["istat"], MUNICIPALITY_COLUMNS[1:])
+    return updated.unionByName(delivered.join(before, "istat", "left_anti"))
+
+
 def provinces(records: DataFrame) -> DataFrame:
     """Clean provinces table: two-letter codes only ('NA' is a code), renamed in one projection."""
     kept = records.where(F.col("sigla").rlike("^[A-Z]{2}$"))

@@ -92,18 +92,23 @@ def assign_features(features: DataFrame, areas: DataFrame, cell: float = DEFAULT
     return features.select("feature_id").join(found, "feature_id", "left")
 
 
-def places_from_map(features: DataFrame, areas: DataFrame, typologies: Sequence[str] = FACILITY_TYPES,
-                    cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Map features tagged as sports facilities, placed in the municipality containing them.
-
-    Features inside no area are dropped; name is the `name` tag or NULL.
-    """
+def tagged_facilities(features: DataFrame, typologies: Sequence[str] = FACILITY_TYPES) -> DataFrame:
+    """Map features whose leisure tag is a facility type; name is the `name` tag or NULL."""
     leisure = F.try_element_at(F.col("tags"), F.lit("leisure"))
-    sports = features.where(leisure.isin(*typologies)).select(
+    return features.where(leisure.isin(*typologies)).select(
         "feature_id", "lat", "lng",
         F.try_element_at(F.col("tags"), F.lit("name")).alias("name"),
         leisure.alias("typology"),
     )
+
+
+def places_from_map(features: DataFrame, areas: DataFrame, typologies: Sequence[str] = FACILITY_TYPES,
+                    cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Map features tagged as sports facilities, placed in the municipality containing them.
+
+    Features inside no area are dropped.
+    """
+    sports = tagged_facilities(features, typologies)
     found = containing_area(sports, areas, cell)
     return sports.join(found, "feature_id").select(
         "feature_id", "name", "typology", F.col("istat").alias("municipality")

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportmeter.functions.numeric import ceil_guarded, round_half_even
-from sportmeter.functions.text import NON_REGION_FRAGMENTS, keyword_match, label_weight, region_key
+from sportmeter.functions.text import NON_REGION_FRAGMENTS, NORTHERN_FRAGMENTS, label_weight, region_key
 from sportmeter.operators.scaling import fixed_range_scale
+from sportmeter.operators.tables import conform_columns, exclude_by_keywords, filter_by_keywords
+from sportmeter.sources.files import NUMBER
 
 BASELINE_YEARS = (2020, 2021)
 PERCENT_MEASURE = "HSC"
@@ -24,6 +26,9 @@ SQUATS_ANCHOR = 39
 # Three gym or pool visits per week, spread over the days of a week.
 VISITS_PER_WEEK = 3
 
+# Columns of the raw export and the names they have in the survey records.
+RAW_COLUMNS = {"Territorio": "territorio", "Tipo dato": "tipo_dato", "MISURA_AVQ": "cod_misura", "TIME": "anno", "Value": "valore"}
+
 BASELINE_COLUMNS = (
     "region", "activity_score", "activity_stdev", "daily_steps", "steps_stdev", "daily_pushups", "pushups_stdev",
     "daily_squats", "squats_stdev", "daily_gym", "gym_std", "daily_swim", "swim_std",
@@ -106,9 +111,22 @@ def survey_validation(survey: DataFrame, measure: str = PERCENT_MEASURE, low: fl
     return agg.select("territory", "year", "labels", "nulls", "total", F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
+def survey_rows(raw: DataFrame) -> DataFrame:
+    """Survey records from the text columns of the raw export; repeated rows count once, a value that is no number is NULL."""
+    renamed = conform_columns(raw.distinct(), RAW_COLUMNS)
+    return renamed.withColumns({"anno": F.col("anno").try_cast("int"), "valore": F.when(F.col("valore").rlike(NUMBER), F.col("valore").try_cast("double"))})
+
+
+def northern_ranking(scores: DataFrame, fragments: Sequence[str] = NORTHERN_FRAGMENTS) -> DataFrame:
+    """The northern territories of each year by score, highest first, equal scores by name."""
+    order = Window.partitionBy("year").orderBy(F.desc("score"), "territory")
+    northern = filter_by_keywords(scores, "territory", fragments)
+    return northern.select("year", F.row_number().over(order).cast("int").alias("rank"), "territory", "score")
+
+
 def regions_only(df: DataFrame, column: str = "territory", fragments: Sequence[str] = NON_REGION_FRAGMENTS) -> DataFrame:
     """Drop territories whose lower-cased name contains a non-region fragment (accents kept)."""
-    return df.where(~keyword_match(column, fragments))
+    return exclude_by_keywords(df, column, fragments)
 
 
 def calibrate(imputed: DataFrame) -> DataFrame:

@@ -45,9 +45,9 @@ def exclude_by_keywords(df: DataFrame, column: str, keywords: Sequence[str]) ->
     return df.where(~keyword_match(column, keywords))
 
 
-def sort_by_region(df: DataFrame, region: str = "region") -> DataFrame:
-    """Final output ordered by region text."""
-    return df.orderBy(F.col(region).asc_nulls_last())
+def sort_by_region(df: DataFrame, region: str = "region", then: Sequence[str] = ()) -> DataFrame:
+    """Final output ordered by region text, and by further columns within a region."""
+    return df.orderBy(F.col(region).asc_nulls_last(), *then)
 
 
 def rank_by_score(df: DataFrame, score: str, key: str, n: int | None = None, ascending: bool = False) -> DataFrame:

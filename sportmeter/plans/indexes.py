@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportmeter.functions.numeric import round_half_even
@@ -82,20 +82,51 @@ def overall_totals(access_docs: DataFrame, activity_summaries: DataFrame) -> Dat
     return four.where(" AND ".join(f"{c} IS NOT NULL" for c in TOTALS))
 
 
-def six_indicator_index(ratio: DataFrame, interest: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Mean of six min-max scaled indicators.
+INDICATORS = ("ratio", "interest", *TOTALS)
+
+
+def scaled_indicators(ratio: DataFrame, interest: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The six min-max scaled indicators of every region (and `by`) that has them all.
 
     ratio and interest are scaled over their own tables (interest per `by` group and rounded to 2
     decimals; a constant column gives NULL); the four totals are scaled per `by` group over the
-    regions having all four, a constant column giving 0.5. The terms are added in the order
-    ratio, interest, accesses, steps, squats, pushups.
+    regions having all four, a constant column giving 0.5.
     """
     ratio_s = minmax_scale(materialized(ratio), ["ratio"])
     interest_s = minmax_scale(interest, ["interest"], by=by, digits=2)
     totals_s = minmax_scale(totals if by else materialized(totals), list(TOTALS), by=by, constant=0.5)
-    joined = totals_s.join(interest_s, [*by, "region"]).join(ratio_s, "region")
-    index = _sum_in_order(["ratio", "interest", *TOTALS]) / F.lit(6.0)
-    return joined.select(*by, "region", index.alias("activity_index"))
+    return totals_s.join(interest_s, [*by, "region"]).join(ratio_s, "region").select(*by, "region", *INDICATORS)
+
+
+def six_indicator_index(ratio: DataFrame, interest: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean of the six scaled indicators, added in the order of INDICATORS."""
+    index = _sum_in_order(INDICATORS) / F.lit(float(len(INDICATORS)))
+    return scaled_indicators(ratio, interest, totals, by).select(*by, "region", index.alias("activity_index"))
+
+
+def index_sensitivity(scaled: DataFrame) -> DataFrame:
+    """Every region's place in the index without each indicator in turn.
+
+    Columns: region, left_out, index_without (mean of the other five scaled indicators), rank (by the whole
+    index), rank_without and shift, positive where the region rises without the indicator. Equal
+    values share the better place; a NULL mean has none.
+    """
+    index = _sum_in_order(INDICATORS) / F.lit(float(len(INDICATORS)))
+    without = [F.struct(F.lit(c).alias("left_out"), (_sum_in_order([o for o in INDICATORS if o != c]) / F.lit(float(len(INDICATORS) - 1))).alias("index_without")) for c in INDICATORS]
+    rows = scaled.select("region", index.alias("index"), F.inline(F.array(*without)))
+
+    def place(score: str) -> Column:
+        order = Window.partitionBy("left_out").orderBy(F.col(score).desc_nulls_last())
+        return F.when(F.col(score).isNotNull(), F.rank().over(order)).cast("int")
+
+    ranked = rows.withColumns({"rank": place("index"), "rank_without": place("index_without")})
+    return ranked.select("region", "left_out", "index_without", "rank", "rank_without", (F.col("rank") - F.col("rank_without")).alias("shift"))
+
+
+def index_revisions(first: DataFrame, current: DataFrame) -> DataFrame:
+    """How far each region's daily index moved from its first version, NULL where a version lacks it."""
+    both = first.withColumnRenamed("activity_index", "first_index").join(current.withColumnRenamed("activity_index", "current_index"), ["day", "region"], "full")
+    return both.select("day", "region", "first_index", "current_index", round_half_even(F.col("current_index") - F.col("first_index"), 6).alias("revision"))
 
 
 def activity_index(places: DataFrame, municipalities: DataFrame, exports: DataFrame, access_docs: DataFrame,

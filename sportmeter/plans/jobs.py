@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sportmeter.functions.text import region_key
 from sportmeter.operators import activity as act
+from sportmeter.operators import coverage
 from sportmeter.operators import documents as docs
 from sportmeter.operators import facilities as fac
 from sportmeter.operators import geography as geo
@@ -25,6 +26,7 @@ from sportmeter.plans import indexes as idx
 from sportmeter.plans.inputs import Inputs
 from sportmeter.session import materialized, run_folder
 from sportmeter.sources import sinks
+from sportmeter.sources.files import csv_rows
 from sportmeter.sources.messages import message_rejects as rejects_of
 from sportmeter.sources.tables import read_table_or_empty
 
@@ -283,6 +285,19 @@ def regional_means_export(spark: SparkSession, folder: str) -> DataFrame:
     ).csv(out)
 
 
+def activity_totals_completed(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily activity totals per region as if every municipality had reported."""
+    i = Inputs(spark, folder)
+    return coverage.completed_totals(i.municipalities(), i.activity_summaries(), EVENT_FIRST_DAY, EVENT_LAST_DAY)
+
+
+def region_participation_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each region's expected active residents who sent no steps reading, per day."""
+    i = Inputs(spark, folder)
+    expected = expected_activity(i.municipalities_with_participation(), i.baseline())
+    return coverage.participation_gap(expected, coverage.reporting_devices(i.activity_log()), EVENT_FIRST_DAY, EVENT_LAST_DAY)
+
+
 def device_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct devices per day and region, exact for small counts."""
     return act.distinct_devices(Inputs(spark, folder).activity_documents())
@@ -360,6 +375,12 @@ def survey_top_territories(spark: SparkSession, folder: str) -> DataFrame:
     return srv.top_territories(_score_stats(spark, folder))
 
 
+def northern_survey_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Northern territories of each wave by activity score, from the raw survey files."""
+    raw = csv_rows(Inputs(spark, folder).tables.survey_files, srv.RAW_COLUMNS)
+    return srv.northern_ranking(srv.yearly_score(srv.percent_rows(srv.survey_rows(raw))))
+
+
 def survey_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per territory and year: answer labels, missing values, percentage total and a check."""
     return srv.survey_validation(Inputs(spark, folder).tables.survey_records)
@@ -413,6 +434,30 @@ def activity_index_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def index_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """First published and current daily index of every region, and how far late messages moved it.
+
+    The first version counts only messages that arrived within two days.
+    """
+    i, m = _index_inputs(spark, folder)
+    activity, access = materialized(docs.activity_versions(i.activity_log())), materialized(docs.access_versions(i.access_log()))
+    first, current = (
+        idx.activity_index_daily(i.tables.sport_places, m, i.tables.search_interest, docs.version_of(access, v), docs.version_of(activity, v))
+        for v in ("then", "now")
+    )
+    return idx.index_revisions(first, current)
+
+
+def index_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How each region's place in the flagship index depends on any one indicator."""
+    i, m = _index_inputs(spark, folder)
+    scaled = idx.scaled_indicators(
+        idx.facility_ratio(i.tables.sport_places, m), idx.last_day_interest(i.tables.search_interest),
+        idx.overall_totals(i.access_documents(), i.activity_summaries()),
+    )
+    return idx.index_sensitivity(materialized(scaled))
+
+
 def _means_indicators(spark: SparkSession, folder: str) -> DataFrame:
     i, m = _index_inputs(spark, folder)
     return idx.means_indicators(

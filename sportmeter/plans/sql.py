@@ -236,13 +236,16 @@ def _minmax(x: str, part: str, constant: str = "NULL") -> str:
     return f"CASE WHEN {hi} = {lo} THEN {constant} ELSE ({x} - {lo}) / ({hi} - {lo}) END"
 
 
-def _six_index(ratio_block: str, interest_block: str, totals_block: str, daily: bool) -> str:
+_MEAN_OF_SIX = """((((((r.ratio_s + i.interest_s) + t.accesses_s) + t.steps_s) + t.squats_s) + t.pushups_s) / 6.0)
+           AS activity_index"""
+
+
+def _six_index(ratio_block: str, interest_block: str, totals_block: str, daily: bool, columns: str = _MEAN_OF_SIX) -> str:
     part = "PARTITION BY day" if daily else ""
     day_col = "t.day, " if daily else ""
     interest_join = "USING (day, region)" if daily else "USING (region)"
     return f"""
-    SELECT {day_col}t.region,
-           ((((((r.ratio_s + i.interest_s) + t.accesses_s) + t.steps_s) + t.squats_s) + t.pushups_s) / 6.0) AS activity_index
+    SELECT {day_col}t.region, {columns}
     FROM (SELECT *, {_minmax("CAST(accesses AS DOUBLE)", part, "0.5")} AS accesses_s,
                  {_minmax("CAST(steps AS DOUBLE)", part, "0.5")} AS steps_s,
                  {_minmax("CAST(squats AS DOUBLE)", part, "0.5")} AS squats_s,
@@ -254,12 +257,36 @@ def _six_index(ratio_block: str, interest_block: str, totals_block: str, daily:
 """
 
 
+def _in_time(valid: str) -> str:
+    return f"SELECT * FROM {valid} WHERE epoch(broker_ts) < ({unix_date('day')} + 2) * 86400"
+
+
+# The same blocks over the messages that arrived within two days.
+_FIRST = ("activity_docs", "doc_sums", "access_docs", "keyed_sums", "totals_daily")
+block("activity_first", ("activity_valid",), _in_time("activity_valid"))
+block("access_first", ("access_valid",), _in_time("access_valid"))
+
+
+def _first_version(text: str) -> str:
+    for name in _FIRST:
+        text = text.replace(name, f"first_{name}")
+    return text.replace("activity_valid", "activity_first").replace("access_valid", "access_first")
+
+
+for _name in _FIRST:
+    block(f"first_{_name}", tuple(map(_first_version, BLOCKS[_name][0])), _first_version(BLOCKS[_name][1]))
+block("first_index_daily", ("ratio", "interest_daily", "first_totals_daily"),
+      _six_index("ratio", "interest_daily", "first_totals_daily", True))
+
 block("index_all", ("ratio", "interest_last", "totals_all"), _six_index("ratio", "interest_last", "totals_all", False))
 block("index_all_joined", ("ratio_joined", "interest_last", "totals_all"),
       _six_index("ratio_joined", "interest_last", "totals_all", False))
 block("index_daily", ("ratio", "interest_daily", "totals_daily"),
       _six_index("ratio", "interest_daily", "totals_daily", True))
 
+block("scaled_all", ("ratio", "interest_last", "totals_all"), _six_index(
+    "ratio", "interest_last", "totals_all", False, "r.ratio_s AS ratio, i.interest_s AS interest, t.accesses_s AS accesses, t.steps_s AS steps, t.squats_s AS squats, t.pushups_s AS pushups"))
+
 block("means_key", ("keyed_sums",), """
     SELECT region,
            sum(total) FILTER (WHERE type = 'steps') / nullif(sum(n) FILTER (WHERE type = 'steps'), 0) AS steps,
@@ -655,6 +682,43 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
                      CAST(max(squats) AS DOUBLE) AS q1, CAST(min(pushups) AS DOUBLE) AS p0,
                      CAST(max(pushups) AS DOUBLE) AS p1
               FROM totals_daily WHERE day BETWEEN DATE '2022-08-01' AND DATE '2022-08-07') b"""),
+    "index_revisions": (("first_index_daily", "index_daily"), f"""
+        SELECT day, region, f.activity_index AS first_index, c.activity_index AS current_index,
+               {round_even("c.activity_index - f.activity_index", 6)} AS revision
+        FROM first_index_daily f FULL JOIN index_daily c USING (day, region)"""),
+    "index_sensitivity": (("scaled_all",), """
+        SELECT *, rank - rank_without AS shift
+        FROM (SELECT region, left_out, index_without,
+                     CASE WHEN whole IS NOT NULL THEN CAST(rank() OVER (PARTITION BY left_out ORDER BY whole DESC NULLS LAST) AS INTEGER) END AS rank,
+                     CASE WHEN index_without IS NOT NULL THEN CAST(rank() OVER (PARTITION BY left_out ORDER BY index_without DESC NULLS LAST) AS INTEGER) END AS rank_without
+              FROM (SELECT region, (ratio + interest + accesses + steps + squats + pushups) / 6.0 AS whole,
+                           unnest(['ratio', 'interest', 'accesses', 'steps', 'squats', 'pushups']) AS left_out,
+                           unnest([(interest + accesses + steps + squats + pushups) / 5.0, (ratio + accesses + steps + squats + pushups) / 5.0,
+                                   (ratio + interest + steps + squats + pushups) / 5.0, (ratio + interest + accesses + squats + pushups) / 5.0,
+                                   (ratio + interest + accesses + steps + pushups) / 5.0, (ratio + interest + accesses + steps + squats) / 5.0]) AS index_without
+                    FROM scaled_all))"""),
+    "activity_totals_completed": (("municipalities", "doc_sums"), f"""
+        SELECT g.day, g.region, g.type, CAST(coalesce(sum(d.total), 0) AS BIGINT) AS reported, count(*) - count(d.day) AS missing,
+               count(*) FILTER (WHERE d.day IS NULL AND u.usual IS NULL) AS unestimated,
+               coalesce(sum(d.total), 0) + coalesce(sum(u.usual) FILTER (WHERE d.day IS NULL), 0.0) AS completed
+        FROM (SELECT istat, region, day, unnest(['steps', 'squats', 'pushups']) AS type
+              FROM (SELECT istat, {region_key("region")} AS region,
+                           CAST(unnest(generate_series(DATE '2022-08-01', DATE '2022-09-01', INTERVAL 1 DAY)) AS DATE) AS day
+                    FROM municipalities) WHERE region IS NOT NULL) g
+        LEFT JOIN doc_sums d ON d.city_code = g.istat AND d.day = g.day AND d.type = g.type
+        LEFT JOIN (SELECT city_code, type, avg(coalesce(total, 0)) AS usual FROM doc_sums
+                   WHERE day BETWEEN DATE '2022-08-01' AND DATE '2022-09-01' GROUP BY city_code, type) u
+          ON u.city_code = g.istat AND u.type = g.type
+        GROUP BY g.day, g.region, g.type"""),
+    "region_participation_gap": (("expected", "activity_docs"), """
+        SELECT day, region, CAST(sum(participants) AS BIGINT) AS expected, CAST(sum(silent) AS BIGINT) AS silent, sum(silent) / sum(participants) AS gap
+        FROM (SELECT g.day, g.region, g.participants,
+                     greatest(g.participants - coalesce(len(list_distinct(list_transform(a.activity, lambda r: r.device))), 0), 0) AS silent
+              FROM (SELECT istat, region, participants,
+                           CAST(unnest(generate_series(DATE '2022-08-01', DATE '2022-09-01', INTERVAL 1 DAY)) AS DATE) AS day
+                    FROM expected WHERE participants > 0) g
+              LEFT JOIN activity_docs a ON a.city_code = g.istat AND a.day = g.day AND a.type = 'steps')
+        GROUP BY day, region"""),
     "stream_daily_totals": (("doc_sums",), """
         SELECT day, region, type, count(*) AS documents, sum(n) AS readings, sum(total) AS total_quantity
         FROM doc_sums WHERE region IS NOT NULL AND type IN ('steps', 'squats', 'pushups')

@@ -51,12 +51,17 @@ ACCESS_BODY = _struct(
     ("timestamp", D), ("city_code", L), ("id", L), ("typology", S), ("region", S), ("accesses", D), (CORRUPT_FIELD, S)
 )
 
+CITY_FILES = _struct(("file_name", S), ("received_at", T.TimestampType()), ("content", S))
+SURVEY_FILES = _struct(("file_name", S), ("content", S))
+
 RAW_TABLES: dict[str, T.StructType] = {
     "province_records": PROVINCE_RECORDS,
     "municipality_records": MUNICIPALITY_RECORDS,
     "city_coords": CITY_COORDS,
+    "city_files": CITY_FILES,
     "participation_updates": PARTICIPATION_UPDATES,
     "survey_records": SURVEY_RECORDS,
+    "survey_files": SURVEY_FILES,
     "search_interest": SEARCH_INTEREST,
     "sport_places": SPORT_PLACES,
     "map_features": MAP_FEATURES,
