@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sportmeter.llm.store import text_columns
-from sportmeter.llm.textbytes import SLICE_BYTES, ranges, slices, span_hashes, sums_by, utf8
+from sportmeter.llm.textbytes import ranges, slices, span_hashes, sums_by, utf8
 
+#: Texts are tokenised in parts of so many bytes, each of which takes a hundred times as much memory.
+PART_BYTES = 512 << 10
 #: Stands for the mark of a space (U+2581) while matching; no UTF-8 text holds this byte.
 SPACE = 0xFF
 MARK = "▁".encode()
@@ -211,7 +213,7 @@ def codec(model: bytes) -> PieceCodec:
 
 def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     pieces = codec(model)
-    for part in slices(batches, limit=2 * SLICE_BYTES):
+    for part in slices(batches, limit=PART_BYTES):
         texts = part.column("text")
         ids, counts = pieces.encode(texts)
         data, offsets = utf8(texts)

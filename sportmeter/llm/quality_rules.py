@@ -18,9 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sportmeter.llm.pieces import codec, read_model
+from sportmeter.llm.pieces import PART_BYTES, codec, read_model
 from sportmeter.llm.store import text_columns
-from sportmeter.llm.textbytes import SLICE_BYTES, slices, sums_by
+from sportmeter.llm.textbytes import slices, sums_by
 from sportmeter.llm.textstats import TextStats
 
 #: Script: first bytes of its letters in UTF-8 (after 0xE0, the second byte), least and most characters for
@@ -84,7 +84,7 @@ def _measured(texts: list[str], vocabulary: bytes) -> tuple[np.ndarray, np.ndarr
 def _judged(batches: Iterator[pa.RecordBatch], model: bytes, multilingual: bytes) -> Iterator[pa.RecordBatch]:
     pieces = codec(model)
     _, shortest, longest, most_bytes, spread = (np.array(x) for x in zip(*((0, *v[1:]) for v in SCRIPTS.values()), strict=True))
-    for part in slices(batches, limit=2 * SLICE_BYTES):
+    for part in slices(batches, limit=PART_BYTES):
         texts = part.column("text")
         stats = TextStats(texts)
         ids, tokens = pieces.encode(texts)
@@ -136,7 +136,7 @@ def judge_documents(docs: DataFrame, model: bytes, key: str = "doc_id", text: st
 
 
 def _kept(batches: Iterator[pa.RecordBatch], model: bytes, multilingual: bytes, key: str, text: str) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, column=text, limit=2 * SLICE_BYTES):
+    for part in slices(batches, column=text, limit=PART_BYTES):
         judged = _judged(iter([pa.record_batch([part.column(key), part.column(text)], names=["doc_id", "text"])]), model, multilingual)
         yield part.filter(pa.concat_arrays([b.column("kept") for b in judged]))
 

@@ -17,6 +17,8 @@ SLICE_BYTES = 2 << 20
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODE = np.random.RandomState(7).randint(1, 2**62, 256, dtype=np.int64).astype(_U) * _U(2) + _U(1)
+#: Tables of powers grow by so many at a time.
+_POWER_STEP = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -32,7 +34,7 @@ class _Powers:
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, SLICE_BYTES + 1)
+            size = -(-n // _POWER_STEP) * _POWER_STEP
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
                 steps = np.full(size, base, _U)
                 steps[0] = 1
