@@ -1,7 +1,7 @@
 """Writing pages to WARC archives from many tasks, and reading them back.
 
-Pages are range-sorted by key, so a rerun writes the same records in the same order. Each
-task writes gzip members, one for each record, and starts a new file when the last has reached the
+Pages are range-sorted by key with bounds that depend on the keys alone, so a rerun writes the same
+files. Each task writes gzip members, one for each record, and starts a new file when the last has reached the
 rolling size. Files get temporary names that no other attempt uses. The list of files of the attempts
 that Spark accepted is the manifest; those files get their final names, and readers open only what
 the manifest lists. Files of failed attempts are therefore never read.
@@ -18,13 +18,18 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sportmeter.llm.store import sent_if_small, stored
 from sportmeter.session import run_folder
 
 ROLL_BYTES = 64 << 20
 MIN_REVISIT_BYTES = 100
+#: Payload in one task's range of keys, most ranges, and keys that are sampled for each to find its bounds.
+RANGE_BYTES = 64 << 20
+MAX_RANGES = 10_000
+SAMPLED = 50
 DATE = "2022-08-01T00:00:00Z"
 MANIFEST = "file string, temporary string, records long, bytes long"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -61,6 +66,7 @@ def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refe
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, roll: int) -> Iterator[pa.RecordBatch]:
+    """Write pages in the order given; a row without html says what the pages of its key and digest refer to."""
     from pyspark import TaskContext
 
     task = TaskContext.get()
@@ -71,12 +77,17 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, roll: int) -> Iterato
         out.close()
         done.append((f"part-{task.partitionId():05d}-{len(done):05d}.warc.gz", name, n, size))
 
+    revisit = None
     for batch in batches:
         for row in batch.to_pylist():
+            if row["html"] is None:
+                revisit = row
+                continue
+            known = revisit and (revisit["page_id"], revisit["digest"]) == (row["page_id"], row["digest"])
             if out is None:
                 name = f"writing-{task.partitionId():05d}-{len(done):05d}-{uuid.uuid4().hex}"
                 out, n, size = store.open_output_stream(f"{path}/{name}", compression=None), 0, 0
-            member = gzip.compress(warc_record(row["page_id"], row["url"], (row["html"] or "").encode(), row["digest"], row["refers_to"]), 5, mtime=0)
+            member = gzip.compress(warc_record(row["page_id"], row["url"], row["html"].encode(), row["digest"], revisit["refers_to"] if known else None), 5, mtime=0)
             out.write(member)
             n, size = n + 1, size + len(member)
             if size >= roll:
@@ -108,11 +119,17 @@ def write_warc(pages: DataFrame, folder: str | None = None, roll_bytes: int = RO
     """
     folder = folder or run_folder(pages.sparkSession, "warc")
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
-    first = rows.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(first.select("digest", "first"), "digest", "left").withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first"))).drop("first")
+    # Which payloads are equal is settled among digests; each page is then moved once.
+    digests = stored(rows.select("page_id", "digest", F.octet_length("html").cast("long").alias("size")), "digests")
+    first = digests.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = digests.join(sent_if_small(stored(first, "first"), 100), "digest").where("refers_to < page_id").select("page_id", "digest", "refers_to").distinct()
+    bounds = range_bounds(digests)
+    both = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
+    dealt = both.repartitionById(len(bounds) + 1, range_of(F.col("page_id"), bounds))
+    ordered = dealt.sortWithinPartitions("page_id", "digest", F.col("refers_to").asc_nulls_last(), "url")
+
     store, path = _storage(folder)
     store.create_dir(path, recursive=True)
-    ordered = rows.repartitionByRange("page_id").sortWithinPartitions("page_id")
     written = ordered.mapInArrow(partial(_write, folder=folder, roll=roll_bytes), MANIFEST)
     written.write.parquet(f"{folder}/accepted")
     accepted = pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/accepted")
@@ -120,6 +137,28 @@ def write_warc(pages: DataFrame, folder: str | None = None, roll_bytes: int = RO
     return folder
 
 
+def range_bounds(digests: DataFrame) -> list[int]:
+    """Keys that cut (page_id, size) into ranges of about RANGE_BYTES, at most MAX_RANGES of them.
+
+    They are quantiles of a sample chosen by the keys alone, so a rerun finds the same ones. The sample
+    holds some SAMPLED keys for each range.
+    """
+    n, size = digests.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    ranges = max(1, min(MAX_RANGES, -(-size // RANGE_BYTES)))
+    every = max(1, n // (ranges * SAMPLED))
+    sample = sorted(r[0] for r in digests.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).select("page_id").collect())
+    return sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
+
+
+def range_of(key: Column, bounds: list[int]) -> Column:
+    """How many of the sorted bounds are at most `key`, by binary search."""
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+    if not steps:
+        return F.lit(0)
+    table = F.lit(bounds)
+    return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= key, at + step).otherwise(at))
+
+
 def parse_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
     """(headers, block) of every record of an uncompressed stream."""
     while line := stream.readline():

@@ -1,4 +1,4 @@
-"""Resampling, shared word passages and the conversation tree on small invented tables, against plain Python."""
+"""Resampling, shared word passages, the conversation tree and archives on small invented tables, against plain Python."""
 
 import hashlib
 import math
@@ -9,7 +9,7 @@ from zlib import crc32
 
 import pyarrow as pa
 
-from sportmeter.llm import importance, prefix_trie, word_graph
+from sportmeter.llm import importance, prefix_trie, warc, word_graph
 
 SCHEMA = "doc_id long, text string, score string, rank string, mark string, edges string"
 
@@ -123,3 +123,25 @@ def test_long_ends_are_listed_by_shard():
     batch = pa.record_batch({"node": pa.array([b"x", b"x", b"y"], pa.binary()), "ends": [[1, 2], [5000], [3]]})
     got = dict(prefix_trie._digest(prefix_trie._rows(iter([batch]), "node", "ends")))
     assert got == {b"x": hashlib.sha256(b"1,2,5000").hexdigest(), b"y": hashlib.sha256(b"3").hexdigest()}
+
+
+def test_archives_of_several_tasks_are_the_same_in_every_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 20_000)
+    rng = random.Random(5)
+    copied = "<p>copied</p>" * 20
+    pages = {i: rng.choice([copied, None, "", "short", f"<p>{i}</p>" * rng.randint(1, 60)]) for i in rng.sample(range(-10**6, 10**6), 600)}
+    table = spark.createDataFrame([(i, f"http://a/{i}" if i % 3 else None, html) for i, html in pages.items()], "page_id long, url string, html string")
+    written = []
+    for run, rows in enumerate((table.repartition(5), table.repartition(2))):
+        folder = warc.write_warc(rows, str(tmp_path / str(run)), roll_bytes=2_000)
+        written.append({f.name: f.read_bytes() for f in (tmp_path / str(run)).glob("*.warc.gz")})
+    assert written[0] == written[1] and len({name[:10] for name in written[0]}) > 2
+    first = min(i for i, html in pages.items() if html == copied)
+    long = {hashlib.sha256((html or "").encode()).hexdigest(): min(j for j, other in pages.items() if other == html) for html in set(pages.values()) if len(html or "") >= 100}
+    got = {r.page_id: r for r in warc.read_warc(spark, folder).collect()}
+    assert set(got) == set(pages) and got[first].record_type == "response"
+    for i, html in pages.items():
+        digest = hashlib.sha256((html or "").encode()).hexdigest()
+        refers = long.get(digest, i)
+        assert (got[i].payload_bytes, got[i].payload_digest, got[i].refers_to) == (len(html or ""), digest, refers if refers != i else None)
+        assert got[i].record_type == ("response" if refers == i else "revisit")
