@@ -29,6 +29,7 @@ from sportmeter.sources import sinks
 from sportmeter.sources.files import csv_rows
 from sportmeter.sources.messages import message_rejects as rejects_of
 from sportmeter.sources.tables import read_table_or_empty
+from sportmeter.sources.versions import add_version
 
 EVENT_FIRST_DAY = "2022-08-01"
 EVENT_LAST_DAY = "2022-09-01"
@@ -184,19 +185,18 @@ def feature_area_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 # Documents --------------------------------------------------------------------------------------
 
-def activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current activity documents, stored as the keyed current-state table and read back."""
-    out = os.path.join(run_folder(spark, "current"), "activities")
-    sinks.write_table(Inputs(spark, folder).activity_documents(), out)
-    return spark.read.parquet(out)
+def activity_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current activity documents, stored as the next version of `<root>/activities` and read back.
+
+    One document is kept for each key, so messages that arrive again change nothing.
+    """
+    return add_version(Inputs(spark, folder).activity_documents(), os.path.join(root or run_folder(spark, "current"), "activities"))
 
 
-def access_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current access documents, stored as the keyed current-state table and read back."""
-    out = os.path.join(run_folder(spark, "current"), "facilities")
+def access_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current access documents, stored as the next version of `<root>/facilities` and read back."""
     current = Inputs(spark, folder).access_documents().drop("last_arrival")
-    sinks.write_table(current, out)
-    return spark.read.parquet(out)
+    return add_version(current, os.path.join(root or run_folder(spark, "current"), "facilities"))
 
 
 def stored_activities_by_type(spark: SparkSession, folder: str, activity_type: str | None = "squats") -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sportmeter.session import materialized
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet table."""
@@ -39,10 +42,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (
 def replace_days(df: DataFrame, path: str, days: Sequence[date]) -> None:
     """Replace the daily results of `days`, all of them: a day without rows in `df` loses those it had.
 
-    Dynamic overwrite leaves a partition alone that gets no row, so such a day gets one row with nothing but its day.
+    Dynamic overwrite leaves a partition alone that gets no row, so such a day's partition is replaced by an empty file.
     """
-    all_days = df.sparkSession.createDataFrame([(d,) for d in days], "day date")
-    replace_partitions(df.join(all_days, "day", "right").select(*df.columns), path, ("day",))
+    results = materialized(df)
+    replace_partitions(results, path, ("day",))
+    filled = {r["day"] for r in results.select("day").distinct().collect()}
+    for day in set(days) - filled:
+        write_table(results.drop("day").limit(0), os.path.join(path, f"day={day}"))
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -122,6 +122,8 @@ def test_a_late_message_can_empty_a_day(spark, emptied_day, tmp_path, name):
     add_late()
     resumed = run(spark, folder, root=str(tmp_path / "run"))
     assert {str(r["day"]) for r in resumed.collect()} == {"2022-08-02"}
+    stored = spark.read.parquet(str(tmp_path / "run" / ("index" if name == "daily_index_stream" else "totals")))
+    assert spark_rows(stored.select(resumed.columns)) == spark_rows(resumed)
     assert spark_rows(resumed) == spark_rows(run(spark, folder, root=str(tmp_path / "whole")))
 
 
@@ -152,7 +154,7 @@ def test_many_batches_store_a_copied_message_once(spark, tmp_path):
 
 def test_stored_results_are_found_and_replaced_by_the_next_run(spark, data_root, tmp_path):
     folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "kept")
-    for job in (jobs.index_snapshot, jobs.places_from_map, jobs.frozen_scale_index):
+    for job in (jobs.index_snapshot, jobs.places_from_map, jobs.frozen_scale_index, jobs.activity_upsert, jobs.access_upsert):
         first = spark_rows(job(spark, folder, root=root))
         assert first and spark_rows(job(spark, folder, root=root)) == first
     assert spark.read.parquet(os.path.join(root, "bounds")).count() == 1
