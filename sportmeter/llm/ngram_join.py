@@ -12,11 +12,11 @@ similar pair is computed:
 * The product is taken in blocks of n-grams, one for each shuffle partition. The shared counts add up over
   the blocks, and a pair that cannot reach its bound with what is left of either set is discarded.
 * Groups of thousands of near copies would still give all their pairs. So each entry is first
-  compared with the smallest document of its n-gram only; this joins such groups in linear time,
-  and the full product is then taken between different groups alone.
+  compared with the smallest document of its n-gram only, then with others chosen by hash; this joins such
+  groups in linear time, and the full product is then taken between different groups alone.
 
-* Each entry carries 512 marks of its document's whole set, one for each class of n-grams: whether the set
-  holds an odd number of them. Where the marks of two sets differ, so do the sets, which bounds how
+* Entries that documents of different groups share get 512 marks of their document's whole set, one for
+  each class of n-grams: whether the set holds an odd number of them. Where the marks of two sets differ, so do the sets, which bounds how
   much they share. This settles most pairs that are alike but not similar within the product.
 
 Every pair that is left is decided on the whole sets.
@@ -39,6 +39,8 @@ from sportmeter.llm.textbytes import Words, mix, order_within, ranges, slices, u
 #: An n-gram in this share of all documents is ordered after the rarer ones. So at most
 #: (mean set size / share) n-grams are, whatever the number of documents.
 FREQUENT_SHARE = 0.002
+#: Before all pairs, documents are compared with so many others of each n-gram, so many times.
+HUBS, HUB_TURNS = 8, 2
 MARKS = tuple(f"marks_{i}" for i in range(8))
 
 
@@ -91,16 +93,17 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         found, seen = np.unique(values, return_counts=True)
         often = seen >= max(3, FREQUENT_SHARE * len(part))
         found, seen, n = found[often], seen[often], len(part)
+        marks = {name: np.concatenate([m, np.zeros(len(found), np.int64)]) for name, m in set_marks(values, sizes).items()}
         yield pa.record_batch({
             "doc_id": pa.concat_arrays([part.column("doc_id").cast(pa.int64()), pa.nulls(len(found), pa.int64())]),
             "node": np.concatenate([set_ids(values, sizes), found.astype(np.int64)]),
             "size": np.concatenate([sizes, seen]).astype(np.int64),
-            "gram": np.arange(n + len(found)) >= n,
+            "gram": np.arange(n + len(found)) >= n, **marks,
         })
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(gram, node, size, marks) of the entries that a similar pair must share; equal sets once in a task."""
+    """(gram, node, size) of the entries that a similar pair must share; equal sets once in a task."""
     done = np.zeros(0, np.int64)
     for part in slices(batches):
         values, doc, sizes = gram_sets(part.column("text"), width)
@@ -113,8 +116,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
         order = order_within(doc, values | (late.astype(np.uint64) << np.uint64(63)))
         keep = np.where(fresh, prefix_length(sizes, percent), 0)
         at = order[ranges(np.cumsum(sizes) - sizes, keep)]
-        yield pa.record_batch({"gram": values[at].astype(np.int64), "node": np.repeat(nodes, keep), "size": np.repeat(sizes, keep).astype(np.int32),
-                               **{name: np.repeat(m, keep) for name, m in set_marks(values, sizes).items()}})
+        yield pa.record_batch({"gram": values[at].astype(np.int64), "node": np.repeat(nodes, keep), "size": np.repeat(sizes, keep).astype(np.int32)})
 
 
 def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -149,20 +151,25 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     are linked with nothing. An empty table gives an empty result. Other columns are ignored.
     """
     docs = text_columns(docs, key, text)
-    seen = stored(docs.mapInArrow(partial(_profiles, width=width), "doc_id long, node long, size long, gram boolean"), "profiles")
-    profiles = seen.where("not gram").drop("gram")
+    seen = stored(docs.mapInArrow(partial(_profiles, width=width), "doc_id long, node long, size long, gram boolean, " + ", ".join(f"{m} long" for m in MARKS)), "profiles")
+    profiles = seen.where("not gram").drop("gram", *MARKS)
     least = FREQUENT_SHARE * profiles.count()
     frequent = np.array([r[0] for r in seen.where("gram").groupBy("node").agg(F.sum("size").alias("n")).where(F.col("n") >= least).select("node").toLocalIterator()], np.int64)
 
-    entries = docs.mapInArrow(partial(_prefixes, width=width, percent=percent, frequent=np.sort(frequent).astype(np.uint64)), "gram long, node long, size int, " + ", ".join(f"{m} long" for m in MARKS))
+    entries = docs.mapInArrow(partial(_prefixes, width=width, percent=percent, frequent=np.sort(frequent).astype(np.uint64)), "gram long, node long, size int")
     same = Window.partitionBy("gram")
     postings = stored(entries.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi")).where("lo <> hi").drop("hi"), "postings")
 
     # A first, rough grouping: pairs that share a tenth of their prefixes with the smallest document.
     stars = postings.where("node <> lo").groupBy("lo", "node", "size").agg(F.count("*").alias("n")).where(f"1000 * n >= {100 - percent} * size")
     stars = _similar(stars.select(F.col("lo").alias("a"), F.col("node").alias("b")), docs, profiles, width, percent)
-    rest = _between_groups(postings, connected_components(stars), percent)
-    groups = connected_components(stars.union(_similar(rest, docs, profiles, width, percent)))
+    marks = stored(seen.where("not gram and size > 0").groupBy("node").agg(*(F.first(m).alias(m) for m in MARKS)), "marks")
+    links = stars
+    for turn in range(HUB_TURNS):
+        apart = _apart(postings, connected_components(links), marks)
+        links = links.union(_similar(_with_hubs(apart, percent, turn), docs, profiles, width, percent))
+    apart = _apart(postings, connected_components(links), marks)
+    groups = connected_components(links.union(_similar(_all_pairs(apart, percent), docs, profiles, width, percent)))
 
     named = profiles.join(groups, "node", "left").select("doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("component"))
     named = stored(named, "named")
@@ -177,17 +184,38 @@ def first_of_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     return docs.join(sent_if_small(behind), docs[key] == F.col("__key"), "left_anti")
 
 
-def _between_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in different groups that can still be similar by what their prefixes share."""
-    entries = postings.drop("lo").distinct().join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _apart(postings: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
+    """The entries of n-grams that documents of different groups share, with each document's marks."""
+    entries = postings.select("gram", "node", "size").distinct().join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     same = Window.partitionBy("gram")
-    entries = stored(entries.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi")).where("lo <> hi").drop("lo", "hi"), "entries")
-    x, y = (entries.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "component", *MARKS))) for k in "ab")
-    close = f"component_a <> component_b and node_a < node_b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+    differing = entries.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi")).where("lo <> hi").drop("lo", "hi")
+    return stored(differing.join(marks, "node"), "entries")
+
+
+def _close(percent: int) -> str:
+    """Whether documents a and b are of different groups and can be similar by the sizes and marks of their sets."""
     # Sets that differ in at least d n-grams share at most half of what is left of both.
     differing = " + ".join(f"bit_count({m}_a ^ {m}_b)" for m in MARKS)
-    bounded = f"(size_a + size_b - ({differing})) * {100 + percent} >= {2 * percent} * (size_a + size_b)"
-    shared = x.join(y, "gram").where(close).where(bounded).groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("n"))
+    return (f"component_a <> component_b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+            f" and (size_a + size_b - ({differing})) * {100 + percent} >= {2 * percent} * (size_a + size_b)")
+
+
+def _side(entries: DataFrame, k: str) -> DataFrame:
+    return entries.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "component", *MARKS)))
+
+
+def _with_hubs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Each document with HUBS others of each of its n-grams, in every turn different ones."""
+    one = F.struct("node", "size", "component", *MARKS)
+    hubs = F.array(*(F.min_by(one, F.xxhash64("node", F.lit(turn * HUBS + i))) for i in range(HUBS)))
+    hubs = entries.groupBy("gram").agg(hubs.alias("hubs")).select("gram", F.inline(F.array_distinct("hubs")))
+    pairs = _side(entries, "a").join(_side(hubs, "b"), "gram").where(_close(percent))
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
+def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different groups that can still be similar by what their prefixes share."""
+    shared = _side(entries, "a").join(_side(entries, "b"), "gram").where("node_a < node_b").where(_close(percent)).groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("n"))
     # Entries after the prefixes: a set of n has ceil(percent * n / 100) - 1 of them.
     left = f"greatest(ceil({percent} * size_a / 100), ceil({percent} * size_b / 100)) - 1"
     return shared.where(f"(n + {left}) * {100 + percent} >= {percent} * (size_a + size_b)").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
