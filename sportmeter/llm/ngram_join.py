@@ -39,7 +39,8 @@ from sportmeter.llm.textbytes import Words, mix, order_within, ranges, slices, u
 #: An n-gram in this share of all documents is ordered after the rarer ones. So at most
 #: (mean set size / share) n-grams are, whatever the number of documents.
 FREQUENT_SHARE = 0.002
-#: Before all pairs, documents are compared with so many others of each n-gram, so many times.
+#: Before all pairs, documents are compared with so many others of each n-gram that over twice as many share,
+#: and so many times.
 HUBS, HUB_TURNS = 8, 2
 MARKS = tuple(f"marks_{i}" for i in range(8))
 
@@ -188,7 +189,7 @@ def _apart(postings: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFram
     """The entries of n-grams that documents of different groups share, with each document's marks."""
     entries = postings.select("gram", "node", "size").distinct().join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     same = Window.partitionBy("gram")
-    differing = entries.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi")).where("lo <> hi").drop("lo", "hi")
+    differing = entries.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi"), F.count("*").over(same).alias("sharing")).where("lo <> hi").drop("lo", "hi")
     return stored(differing.join(marks, "node"), "entries")
 
 
@@ -205,7 +206,8 @@ def _side(entries: DataFrame, k: str) -> DataFrame:
 
 
 def _with_hubs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each document with HUBS others of each of its n-grams, in every turn different ones."""
+    """Each document with HUBS others of each n-gram that many share, in every turn different ones."""
+    entries = entries.where(F.col("sharing") > 2 * HUBS)
     one = F.struct("node", "size", "component", *MARKS)
     hubs = F.array(*(F.min_by(one, F.xxhash64("node", F.lit(turn * HUBS + i))) for i in range(HUBS)))
     hubs = entries.groupBy("gram").agg(hubs.alias("hubs")).select("gram", F.inline(F.array_distinct("hubs")))
