@@ -39,9 +39,8 @@ from sportmeter.llm.textbytes import Words, mix, order_within, ranges, slices, u
 #: An n-gram in this share of all documents is ordered after the rarer ones. So at most
 #: (mean set size / share) n-grams are, whatever the number of documents.
 FREQUENT_SHARE = 0.002
-#: Before all pairs, documents are compared with so many others of each n-gram that over twice as many share,
-#: and so many times.
-HUBS, HUB_TURNS = 8, 2
+#: Before all pairs, documents are compared with so many others of each n-gram that over twice as many share.
+HUBS = 8
 MARKS = tuple(f"marks_{i}" for i in range(8))
 
 
@@ -131,9 +130,10 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.record_batch({"node": set_ids(values, sizes), "grams": grams})
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose whole sets reach the similarity."""
-    pairs = stored(pairs, "pairs")
+def _similar(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, marks: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose whole sets reach the similarity; only where the marks allow it are these looked at."""
+    one, other = (marks.select(F.col("node").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("size", *MARKS))) for k in "ab")
+    pairs = stored(pairs.join(one, "a").join(other, "b").where(_close(percent)).select("a", "b"), "pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     chosen = profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = stored(docs.join(sent_if_small(stored(chosen.select("doc_id"), "chosen")), "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), "node long, grams array<long>"), "sets")
@@ -154,6 +154,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     docs = text_columns(docs, key, text)
     seen = stored(docs.mapInArrow(partial(_profiles, width=width), "doc_id long, node long, size long, gram boolean, " + ", ".join(f"{m} long" for m in MARKS)), "profiles")
     profiles = seen.where("not gram").drop("gram", *MARKS)
+    marks = stored(seen.where("not gram and size > 0").groupBy("node").agg(*(F.first(m).alias(m) for m in ("size", *MARKS))), "marks")
     least = FREQUENT_SHARE * profiles.count()
     frequent = np.array([r[0] for r in seen.where("gram").groupBy("node").agg(F.sum("size").alias("n")).where(F.col("n") >= least).select("node").toLocalIterator()], np.int64)
 
@@ -163,14 +164,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
 
     # A first, rough grouping: pairs that share a tenth of their prefixes with the smallest document.
     stars = postings.where("node <> lo").groupBy("lo", "node", "size").agg(F.count("*").alias("n")).where(f"1000 * n >= {100 - percent} * size")
-    stars = _similar(stars.select(F.col("lo").alias("a"), F.col("node").alias("b")), docs, profiles, width, percent)
-    marks = stored(seen.where("not gram and size > 0").groupBy("node").agg(*(F.first(m).alias(m) for m in MARKS)), "marks")
-    links = stars
-    for turn in range(HUB_TURNS):
-        apart = _apart(postings, connected_components(links), marks)
-        links = links.union(_similar(_with_hubs(apart, percent, turn), docs, profiles, width, percent))
+    stars = _similar(stars.select(F.col("lo").alias("a"), F.col("node").alias("b")), docs, profiles, marks, width, percent)
+    apart = _apart(postings, connected_components(stars), marks)
+    links = stars.union(_similar(_with_hubs(apart, percent), docs, profiles, marks, width, percent))
     apart = _apart(postings, connected_components(links), marks)
-    groups = connected_components(links.union(_similar(_all_pairs(apart, percent), docs, profiles, width, percent)))
+    groups = connected_components(links.union(_similar(_all_pairs(apart, percent), docs, profiles, marks, width, percent)))
 
     named = profiles.join(groups, "node", "left").select("doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("component"))
     named = stored(named, "named")
@@ -190,14 +188,14 @@ def _apart(postings: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFram
     entries = postings.select("gram", "node", "size").distinct().join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     same = Window.partitionBy("gram")
     differing = entries.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi"), F.count("*").over(same).alias("sharing")).where("lo <> hi").drop("lo", "hi")
-    return stored(differing.join(marks, "node"), "entries")
+    return stored(differing.join(marks.drop("size"), "node"), "entries")
 
 
 def _close(percent: int) -> str:
-    """Whether documents a and b are of different groups and can be similar by the sizes and marks of their sets."""
+    """Whether documents a and b can be similar by the sizes and marks of their sets."""
     # Sets that differ in at least d n-grams share at most half of what is left of both.
     differing = " + ".join(f"bit_count({m}_a ^ {m}_b)" for m in MARKS)
-    return (f"component_a <> component_b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+    return (f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
             f" and (size_a + size_b - ({differing})) * {100 + percent} >= {2 * percent} * (size_a + size_b)")
 
 
@@ -205,19 +203,19 @@ def _side(entries: DataFrame, k: str) -> DataFrame:
     return entries.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "component", *MARKS)))
 
 
-def _with_hubs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each document with HUBS others of each n-gram that many share, in every turn different ones."""
+def _with_hubs(entries: DataFrame, percent: int) -> DataFrame:
+    """Each document with HUBS others of each n-gram that many share."""
     entries = entries.where(F.col("sharing") > 2 * HUBS)
     one = F.struct("node", "size", "component", *MARKS)
-    hubs = F.array(*(F.min_by(one, F.xxhash64("node", F.lit(turn * HUBS + i))) for i in range(HUBS)))
+    hubs = F.array(*(F.min_by(one, F.xxhash64("node", F.lit(i))) for i in range(HUBS)))
     hubs = entries.groupBy("gram").agg(hubs.alias("hubs")).select("gram", F.inline(F.array_distinct("hubs")))
-    pairs = _side(entries, "a").join(_side(hubs, "b"), "gram").where(_close(percent))
+    pairs = _side(entries, "a").join(_side(hubs, "b"), "gram").where("component_a <> component_b").where(_close(percent))
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different groups that can still be similar by what their prefixes share."""
-    shared = _side(entries, "a").join(_side(entries, "b"), "gram").where("node_a < node_b").where(_close(percent)).groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("n"))
+    shared = _side(entries, "a").join(_side(entries, "b"), "gram").where("component_a <> component_b and node_a < node_b").where(_close(percent)).groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("n"))
     # Entries after the prefixes: a set of n has ceil(percent * n / 100) - 1 of them.
     left = f"greatest(ceil({percent} * size_a / 100), ceil({percent} * size_b / 100)) - 1"
     return shared.where(f"(n + {left}) * {100 + percent} >= {percent} * (size_a + size_b)").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
