@@ -11,7 +11,7 @@ Everything is a DataFrame expression, without a shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,52 @@ BETWEEN = f"[{_SEPARATORS}]"
 #: Phrases whose every place is counted.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Sentences that only one license (or family) holds: keyword, expression, label.
+#: Sentences that only one license (or family) holds: keyword, expression, label. Those that tell a version
+#: come before those of its family.
 CLAUSES = (
+    ("foundation", r"gnu general public license version 2 as published by the free software foundation", "gpl-2.0"),
+    ("foundation", r"gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version", "gpl-2.0-or-later"),
+    ("foundation", r"gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version", "gpl-3.0-or-later"),
+    ("foundation", r"gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version", "lgpl-2.1-or-later"),
+    ("foundation", r"gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version", "lgpl-3.0-or-later"),
+    ("foundation", r"gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version", "agpl-3.0-or-later"),
+    ("copyleft", r"the gnu general public license is a free copyleft license for software and other kinds of works", "gpl-3.0"),
+    ("copyleft", r"the gnu affero general public license is a free copyleft license for software and other kinds of works", "agpl-3.0"),
+    ("designated", r"the lesser general public license applies to some specially designated software packages", "lgpl-2.1"),
+    ("designated", r"the library general public license applies to some specially designated", "lgpl-2.0"),
+    ("incorporates", r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3", "lgpl-3.0"),
+    ("documentation", r"copy distribute and or modify this document under the terms of the gnu free documentation license", "gfdl"),
+    ("apache", r"this product includes software developed by the apache software foundation", "apache-1.1"),
+    ("apache", r"this product includes software developed by the apache group", "apache-1.0"),
+    ("applicable", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", "apache-2.0"),
+    ("advertising", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment", "bsd-4-clause"),
+    ("endorse", r"the name of the author may not be used to endorse or promote products", "bsd-3-clause"),
+    ("patent", r"no express or implied licenses to any party s patent rights are granted by this license", "bsd-3-clause-clear"),
+    ("contained", r"except as contained in this notice the names? of .{1,80} shall not be used in advertising", "x11"),
+    ("altered", r"this notice may not be removed or altered from any source distribution", "zlib"),
+    ("accompanying", r"to any person or organization obtaining a copy of the software and accompanying documentation", "bsl-1.0"),
+    ("mozilla", r"the contents of this file are subject to the mozilla public license version 1 1", "mpl-1.1"),
+    ("eclipse", r"under the terms of the eclipse public license v(?:ersion)? ?1 0", "epl-1.0"),
+    ("eclipse", r"under the terms of the eclipse public license v(?:ersion)? ?2 0", "epl-2.0"),
+    ("establishes", r"this license establishes the terms under which a given free software package may be copied", "artistic-2.0"),
+    ("intent", r"the intent of this document is to state the conditions under which a package may be copied", "artistic-1.0"),
+    ("font", r"this font software is licensed under the sil open font license version 1 1", "ofl-1.1"),
+    ("psf", r"psf is making python available to licensee on an as is basis", "psf"),
+    ("openssl", r"this product includes software developed by the openssl project for use in the openssl toolkit", "openssl"),
+    ("agreement", r"for any purpose without fee and without a written agreement is hereby granted", "postgresql"),
+    ("documentation", r"permission to use copy modify (?:and )?distribute (?:and sell )?this software and its documentation for any purpose (?:with or without fee )?is hereby granted", "hpnd"),
+    ("deed", r"the person who associated a work with this deed has dedicated the work to the public domain", "cc0"),
+    ("evil", r"the software shall be used for good not evil", "json"),
+    ("beer", r"you can buy me a beer in return", "beerware"),
+    ("governs", r"this license governs use of the accompanying software", "ms-pl"),
+    ("compile", r"anyone is free to copy modify publish use compile sell or distribute this software", "unlicense"),
+    ("creativecommons", r"creativecommons org licenses by sa(?: \d \d)?", "cc-by-sa"),
+    ("creativecommons", r"creativecommons org licenses by nc sa(?: \d \d)?", "cc-by-nc-sa"),
+    ("creativecommons", r"creativecommons org licenses by nc nd(?: \d \d)?", "cc-by-nc-nd"),
+    ("creativecommons", r"creativecommons org licenses by nc(?: \d \d)?", "cc-by-nc"),
+    ("creativecommons", r"creativecommons org licenses by nd(?: \d \d)?", "cc-by-nd"),
+    ("creativecommons", r"creativecommons org licenses by(?: \d \d)?", "cc-by"),
+    ("creativecommons", r"creativecommons org publicdomain zero(?: \d \d)?", "cc0"),
     ("granted", r"permission is hereby granted free of charge to any person obtaining a copy", "mit"),
     ("implied", r"the software is provided as is without warranty of any kind express or implied", "mit"),
     ("binary", r"redistributions? and use in source and binary forms with or without modification are permitted", "bsd"),
@@ -46,6 +90,10 @@ CLAUSES = (
     ("waived", r"has waived all copyright and related or neighboring rights", "cc0"),
     ("copyright", r"copyright (?:c )?(?:19|20)\d\d", "copyright"),
     ("reproduced", r"no part of this (?:publication|book|work) may be reproduced", "reserved"),
+    ("confidential", r"the confidential and proprietary information of", "proprietary"),
+    ("prohibited", r"unauthori[sz]ed (?:copying|reproduction|distribution|use) .{1,80} is (?:strictly )?prohibited", "proprietary"),
+    ("publisher", r"without the prior (?:written )?permission of the publisher", "reserved"),
+    ("reprinted", r"reprinted (?:by|with) permission", "reserved"),
 )
 
 #: Licenses by name: keyword, expression for the name, label. With FORMS they make the rules by name.
@@ -63,6 +111,10 @@ NAMES = (
     ("attribution", r"(?:creative commons )?attribution sharealike", "cc-by-sa"), ("attribution", r"(?:creative commons )?attribution non ?commercial", "cc-by-nc"), ("attribution", r"(?:creative commons )?attribution no ?deriv(?:ative)?s", "cc-by-nd"), ("commons", r"creative commons", "creative-commons"),
     ("database", r"open database", "odbl"), ("odbl", r"odbl", "odbl"), ("proprietary", r"proprietary", "proprietary"), ("commercial", r"commercial", "commercial"),
 )
+#: Put before a match; no word holds it.
+MARK = "\u0001"
+#: Detections that are compared with one another at a time.
+STRETCH = 128
 #: What may follow a keyword within its word.
 VERSION = "(?:v?[0-9])?"
 #: Ways in which a text names its license: expression around the name, and how sure that is.
@@ -79,6 +131,7 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order: keyword, expression over words, label, certainty (0 to 1)."""
     clauses = [(k, e, label, 1.0) for k, e, label in CLAUSES]
     named = [(k, form.format(f"(?:{name})"), label, sure) for form, sure in FORMS for k, name, label in NAMES]
+    # The rules of PHRASES come last.
     return clauses + named + [(p.split()[0], p, label, 0.7) for p, label in PHRASES.items()]
 
 
@@ -86,21 +139,47 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def _places(words: Column, expression: Column) -> Column:
-    """First and last word of every place where the expression matches; `words` has a space at both ends.
+def _detections(rule: Column) -> Column:
+    """Place and rule of every match; `rule.marked` holds the words with a mark before each match.
 
-    A mark is put before each match, and the words up to each mark are counted.
+    The words that end in a mark tell where matches start, and the text from one mark to the next how
+    long they are, so the work grows with the text alone.
     """
-    marked = F.regexp_replace(words, F.concat(F.lit("(?= "), expression, F.lit(" )")), F.lit("\u0001"))
-    parts = F.split(marked, "\u0001")
-    before = F.transform(parts, _spaces)
+    match = F.concat(F.lit("^ "), rule["expression"], F.lit("(?= )"))
+    starts = F.array_compact(F.transform(F.split(rule["marked"], " "), lambda w, i: F.when(F.endswith(w, F.lit(MARK)), i)))
 
-    def place(part: Column, i: Column) -> Column:
-        first = F.aggregate(F.slice(before, 1, i), F.lit(0), lambda a, b: a + b)
-        length = F.coalesce(_spaces(F.regexp_substr(F.concat(part, F.lit(" ")), F.concat(F.lit("^ "), expression, F.lit("(?= )")))), F.lit(1))
-        return F.struct(first.alias("first"), (first + length - 1).alias("last"))
+    def detection(first: Column, part: Column) -> Column:
+        length = F.coalesce(_spaces(F.regexp_substr(F.concat(part, F.lit(" ")), match)), F.lit(1))
+        return F.struct(first.alias("first"), (first + length - 1).alias("last"), *(rule[c].alias(c) for c in ("order", "label", "sure")))
 
-    return F.slice(F.transform(parts, place), 2, F.size(parts))
+    return F.zip_with(starts, F.slice(F.split(rule["marked"], MARK), F.lit(2), F.length(rule["marked"])), detection)
+
+
+def _with_found(docs: DataFrame, rules: list[tuple[str, str, str, float]]) -> DataFrame:
+    """`found`: all places in `words` where a rule matches. `words` has a space at both ends."""
+    # One literal: hundreds of structs would each be analysed again with every step of the plan.
+    rows = [dict(zip(("order", "keyword", "expression", "label", "sure"), (i, *rule))) for i, rule in enumerate(rules)]
+    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<order:int,keyword:string,expression:string,label:string,sure:double>>")
+    words = F.col("words")
+    called = F.filter(table, lambda r: F.contains(words, F.concat(F.lit(" "), r["keyword"])) & F.rlike(words, F.concat(F.lit(" "), r["expression"], F.lit(" "))))
+    marked = F.transform(called, lambda r: F.struct(
+        *(r[c].alias(c) for c in ("order", "expression", "label", "sure")), F.regexp_replace(words, F.concat(F.lit("(?= "), r["expression"], F.lit(" )")), F.lit(MARK)).alias("marked")))
+    docs = docs.withColumn("marked", F.when(words.isNotNull(), marked)).drop("words")
+    return docs.withColumn("found", F.flatten(F.transform("marked", _detections))).drop("marked")
+
+
+def _with_outermost(docs: DataFrame) -> DataFrame:
+    """`detections`: those of `found` (first, last, order, ...) that lie in none of an earlier rule, by place.
+
+    They are taken in stretches, and each is compared with those that reach into its stretch.
+    """
+    docs = docs.withColumn("found", F.array_sort("found"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("found"), F.lit(1)), F.lit(STRETCH))
+    docs = docs.withColumn("stretches", F.transform(starts, lambda start: F.slice("found", start, STRETCH)))
+    reaching = lambda some: F.filter("found", lambda y: (y["first"] <= F.try_element_at(some, F.lit(-1))["first"]) & (y["last"] >= F.try_element_at(some, F.lit(1))["first"]))
+    docs = docs.withColumn("stretches", F.transform("stretches", lambda some: F.struct(some.alias("some"), reaching(some).alias("near"))))
+    outside = lambda x, near: ~F.exists(near, lambda y: (y["order"] < x["order"]) & (y["first"] <= x["first"]) & (y["last"] >= x["last"]))
+    return docs.withColumn("detections", F.flatten(F.transform("stretches", lambda s: F.filter(s["some"], lambda x: outside(x, s["near"])))))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -110,7 +189,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Words are counted from 0 over the whole text; `n_base`, `first_word` and `last_word` are of the
     places of PHRASES. Labels are distinct, sorted and joined by commas; `score` is the certainty of
     the surest detection, 0 without one. `detections` holds (label, first, last, sure) of the
-    rules that are left. Null and empty texts have no words and no labels. Other columns are ignored.
+    rules that are left, in the order of the text. Null and empty texts have no words and no labels. Other columns are ignored.
     """
     rules = signature_rules()
     keywords = sorted({k for k, *_ in rules} | {p.split()[0] for p in PHRASES})
@@ -120,19 +199,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     words = F.concat(F.lit(" "), F.trim(F.translate(F.regexp_replace("text", f"{BETWEEN}+", " "), capitals, capitals.lower())), F.lit(" "))
     docs = docs.withColumn("words", F.when(F.col("text").rlike(gate), words)).drop("text")
 
-    table = F.array(*(F.struct(F.lit(i).alias("order"), F.lit(k).alias("keyword"), F.lit(e).alias("expression"), F.lit(label).alias("label"), F.lit(sure).alias("sure")) for i, (k, e, label, sure) in enumerate(rules)))
-    called = F.filter(table, lambda r: F.contains(F.col("words"), F.concat(F.lit(" "), r["keyword"])))
-    found = F.flatten(F.transform(called, lambda r: F.transform(_places(F.col("words"), r["expression"]), lambda m: F.struct(
-        r["order"].alias("order"), r["label"].alias("label"), m["first"].alias("first"), m["last"].alias("last"), r["sure"].alias("sure")))))
-    docs = docs.withColumn("all", F.when(F.col("words").isNotNull(), found))
-    within = lambda x: F.exists("all", lambda y: (y["order"] < x["order"]) & (y["first"] <= x["first"]) & (y["last"] >= x["last"]))
-    docs = docs.withColumn("detections", F.filter("all", lambda x: ~within(x)))
-
-    def phrase_places(phrase: str, label: str) -> Column:
-        return F.transform(_places(F.col("words"), F.lit(phrase)), lambda m: F.struct(m["first"].alias("first"), F.lit(label).alias("label")))
-
-    base = F.flatten(F.array(*(phrase_places(*p) for p in PHRASES.items())))
-    docs = docs.withColumn("base", F.when(F.col("words").isNotNull(), base))
+    docs = _with_outermost(_with_found(docs, rules))
+    docs = docs.withColumn("base", F.filter("found", lambda x: x["order"] >= len(rules) - len(PHRASES)))
     labels = lambda *arrays: F.coalesce(F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.transform(a, lambda x: x["label"]) for a in arrays)))), ","), F.lit(""))
     return docs.select(
         "doc_id", "n_words", F.coalesce(F.size("base"), F.lit(0)).cast("long").alias("n_base"),

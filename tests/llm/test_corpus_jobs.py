@@ -136,6 +136,24 @@ NAMED = (
 )
 #: The sentence of each of licenses.CLAUSES, in their order.
 SENTENCES = (
+    "the GNU General Public License version 2 as published by the Free Software Foundation",
+    *(f"the GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version" for name, version in (
+        ("General Public License", "2"), ("General Public License", "3"), ("Lesser General Public License", "2.1"), ("Lesser General Public License", "3"), ("Affero General Public License", "3"))),
+    "The GNU General Public License is a free, copyleft license for software and other kinds of works", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works",
+    "This license, the Lesser General Public License, applies to some specially designated software packages", "This license, the Library General Public License, applies to some specially designated software",
+    "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License",
+    "This product includes software developed by the Apache Software Foundation", "This product includes software developed by the Apache Group",
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS",
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement", "The name of the author may not be used to endorse or promote products",
+    "No express or implied licenses to any party's patent rights are granted by this license", "Except as contained in this notice, the name of the X Consortium shall not be used in advertising",
+    "This notice may not be removed or altered from any source distribution", "to any person or organization obtaining a copy of the software and accompanying documentation",
+    "The contents of this file are subject to the Mozilla Public License Version 1.1", "under the terms of the Eclipse Public License v1.0", "under the terms of the Eclipse Public License v 2.0",
+    "This license establishes the terms under which a given free software Package may be copied", "The intent of this document is to state the conditions under which a Package may be copied",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1", "PSF is making Python available to Licensee on an \"AS IS\" basis",
+    "This product includes software developed by the OpenSSL Project for use in the OpenSSL Toolkit", "for any purpose, without fee, and without a written agreement is hereby granted",
+    "Permission to use, copy, modify and distribute this software and its documentation for any purpose is hereby granted", "The person who associated a work with this deed has dedicated the work to the public domain",
+    "The Software shall be used for Good, not Evil", "you can buy me a beer in return", "This license governs use of the accompanying software", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software",
+    *(f"https://creativecommons.org/{path}" for path in ("licenses/by-sa/4.0/", "licenses/by-nc-sa/4.0", "licenses/by-nc-nd/2.5", "licenses/by-nc/4.0", "licenses/by-nd/3.0", "licenses/by/4.0/", "publicdomain/zero/1.0/")),
     "Permission is hereby granted, free of charge, to any person obtaining a copy", "The software is provided \"as is\", without warranty of any kind, express or implied",
     "Redistribution and use in source and binary forms, with or without modification, are permitted", "Neither the name of the author nor the names of its contributors may be used to endorse",
     "Redistributions in binary form must reproduce the above copyright notice", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
@@ -143,6 +161,7 @@ SENTENCES = (
     "This is free and unencumbered software released into the public domain", "Do what the fuck you want to public license", "you may not use this file except in compliance with the License",
     "This Source Code Form is subject to the terms of the Mozilla Public License", "The origin of this software must not be misrepresented", "dedicated to the public domain",
     "has waived all copyright and related or neighboring rights", "Copyright (c) 2019", "No part of this book may be reproduced",
+    "the confidential and proprietary information of", "Unauthorized copying of this file, via any medium, is strictly prohibited", "without the prior written permission of the publisher", "Reprinted with permission",
 )
 
 
@@ -150,11 +169,36 @@ def test_every_license_is_found_by_its_name_or_sentence_alone(spark):
     forms = ("licensed under {}", "A {} license.")
     wanted = [(form.format(name), label) for name, (*_, label) in zip(NAMED, licenses.NAMES, strict=True) for form in forms]
     wanted += [(text, label) for text, (*_, label) in zip(SENTENCES, licenses.CLAUSES, strict=True)]
-    wanted.append((SENTENCES[2].replace("Redistribution", "Redistributions"), "bsd"))
+    wanted.append(("Redistributions and use in source and binary forms, with or without modification, are permitted", "bsd"))
     found = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(table(spark, [text for text, _ in wanted])).collect()}
     assert [(text, label, found[i]) for i, (text, label) in enumerate(wanted) if label not in found[i]] == []
 
 
+def test_detections_equal_a_plain_search(spark):
+    rng = random.Random(15)
+    parts = ["MIT", "license", "License is", "under the", "released under the terms of the", "GPLv2", "GNU", "BSD", "x", "general public license", "commercial"]
+    texts = [" ".join(rng.choice(parts) for _ in range(n)) for n in (1, 5, 20, 60, 60, 400)]
+    got = {r.doc_id: [(d.first, d.last, d.label) for d in r.detections or []] for r in licenses.scan_licenses(table(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = " " + text.lower() + " "
+        found = []
+        for order, (_, expression, label, _) in enumerate(licenses.signature_rules()):
+            starts = [m.start() for m in re.finditer(f"(?= (?:{expression}) )", words)]
+            for start, end in zip(starts, [*starts[1:], len(words)]):
+                # A match ends where the next one of its rule starts.
+                match = re.match(f" (?:{expression})(?= )", words[start:end] + " ")
+                first = words[:start].count(" ")
+                found.append((first, first + (match[0].count(" ") if match else 1) - 1, order, label))
+        left = [x for x in found if not any(y[2] < x[2] and y[0] <= x[0] and y[1] >= x[1] for y in found)]
+        assert got[i] == [(first, last, label) for first, last, _, label in sorted(left)]
+
+
+def test_thousands_of_licenses_in_one_text(spark):
+    row = licenses.scan_licenses(table(spark, ["MIT license " * 20_000])).first()
+    # "MIT license" each time, and "license MIT" between two of them.
+    assert (row.labels, len(row.detections)) == ("mit", 20_000 + 19_999)
+
+
 def test_mix_meets_targets(spark):
     docs = table(spark, [None, ""] + ["w " * (i % 9 + 1) for i in range(600)], sources="aaaaaaaaab")
     mix = mixing.mix_sources(docs).toPandas()
