@@ -145,7 +145,7 @@ def _detections(rule: Column) -> Column:
     The words that end in a mark tell where matches start, and the text from one mark to the next how
     long they are, so the work grows with the text alone.
     """
-    match = F.concat(F.lit("^ "), rule["expression"], F.lit("(?= )"))
+    match = F.concat(F.lit("^"), rule["expression"])
     starts = F.array_compact(F.transform(F.split(rule["marked"], " "), lambda w, i: F.when(F.endswith(w, F.lit(MARK)), i)))
 
     def detection(first: Column, part: Column) -> Column:
@@ -157,13 +157,17 @@ def _detections(rule: Column) -> Column:
 
 def _with_found(docs: DataFrame, rules: list[tuple[str, str, str, float]]) -> DataFrame:
     """`found`: all places in `words` where a rule matches. `words` has a space at both ends."""
+    by_keyword: dict[str, list[dict]] = {}
+    for i, (keyword, expression, label, sure) in enumerate(rules):
+        by_keyword.setdefault(keyword, []).append({"order": i, "expression": f" {expression}(?= )", "label": label, "sure": sure})
     # One literal: hundreds of structs would each be analysed again with every step of the plan.
-    rows = [dict(zip(("order", "keyword", "expression", "label", "sure"), (i, *rule))) for i, rule in enumerate(rules)]
-    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<order:int,keyword:string,expression:string,label:string,sure:double>>")
+    table = F.from_json(F.lit(json.dumps([{"keyword": f" {k}", "rules": r} for k, r in by_keyword.items()])),
+                        "array<struct<keyword:string,rules:array<struct<order:int,expression:string,label:string,sure:double>>>>")
     words = F.col("words")
-    called = F.filter(table, lambda r: F.contains(words, F.concat(F.lit(" "), r["keyword"])) & F.rlike(words, F.concat(F.lit(" "), r["expression"], F.lit(" "))))
+    called = F.flatten(F.transform(F.filter(table, lambda k: F.contains(words, k["keyword"])), lambda k: k["rules"]))
+    called = F.filter(called, lambda r: F.rlike(words, r["expression"]))
     marked = F.transform(called, lambda r: F.struct(
-        *(r[c].alias(c) for c in ("order", "expression", "label", "sure")), F.regexp_replace(words, F.concat(F.lit("(?= "), r["expression"], F.lit(" )")), F.lit(MARK)).alias("marked")))
+        *(r[c].alias(c) for c in ("order", "expression", "label", "sure")), F.regexp_replace(words, F.concat(F.lit("(?="), r["expression"], F.lit(")")), F.lit(MARK)).alias("marked")))
     docs = docs.withColumn("marked", F.when(words.isNotNull(), marked)).drop("words")
     return docs.withColumn("found", F.flatten(F.transform("marked", _detections))).drop("marked")
 
