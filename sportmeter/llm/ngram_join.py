@@ -15,9 +15,10 @@ similar pair is computed:
   compared with the smallest document of its n-gram only, then with others chosen by hash; this joins such
   groups in linear time, and the full product is then taken between different groups alone.
 
-* Entries that documents of different groups share get 512 marks of their document's whole set, one for
-  each class of n-grams: whether the set holds an odd number of them. Where the marks of two sets differ, so do the sets, which bounds how
-  much they share. This settles most pairs that are alike but not similar within the product.
+* A set has marks, one for each class of n-grams: whether it holds an odd number of them. Where the marks
+  of two sets differ, so do the sets, which bounds how much they share. There are 512 for every set and, for
+  larger ones, about as many more as the set has n-grams; so they settle most pairs that are alike but not
+  similar at any size, with a fiftieth of the bytes of the sets.
 
 Every pair that is left is decided on the whole sets.
 """
@@ -29,6 +30,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +40,14 @@ from sportmeter.llm.textbytes import Words, mix, order_within, ranges, slices, u
 
 #: An n-gram in this share of all documents is ordered after the rarer ones. So at most
 #: (mean set size / share) n-grams are, whatever the number of documents.
-FREQUENT_SHARE = 0.002
+FREQUENT_SHARE = 0.0005
+#: N-grams are counted over so many entries at a time.
+COUNTED = 1 << 21
 #: Before all pairs, documents are compared with so many others of each n-gram that over twice as many share.
 HUBS = 8
 MARKS = tuple(f"marks_{i}" for i in range(8))
+#: Most marks of a set besides those.
+WIDEST = 1 << 14
 
 
 def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,20 +92,43 @@ def set_marks(values: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     return marks
 
 
+def wide_marks(values: np.ndarray, doc: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Like `set_marks`, a power of two of bits for each set: at least its size, WIDEST at most, none up to 256 n-grams."""
+    exponents = np.minimum(np.ceil(np.log2(np.maximum(sizes, 1))), np.log2(WIDEST)).astype(np.int64)
+    widths = np.where(sizes > 256, 1 << exponents, 0)
+    ends = np.cumsum(widths)
+    large = widths[doc] > 0
+    values, doc = values[large].astype(np.int64), doc[large]
+    odd = np.bincount((ends - widths)[doc] + (values & (widths[doc] - 1)), minlength=int(widths.sum())) & 1
+    offsets = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(odd.astype(np.uint8), bitorder="little"))])
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and a row for each n-gram that is frequent in its slice of them."""
+    """A row for each document, and a row for each n-gram that is frequent among those counted together."""
+    held, n = [], 0
     for part in slices(batches):
-        values, _, sizes = gram_sets(part.column("text"), width)
-        found, seen = np.unique(values, return_counts=True)
-        often = seen >= max(3, FREQUENT_SHARE * len(part))
-        found, seen, n = found[often], seen[often], len(part)
-        marks = {name: np.concatenate([m, np.zeros(len(found), np.int64)]) for name, m in set_marks(values, sizes).items()}
+        values, doc, sizes = gram_sets(part.column("text"), width)
         yield pa.record_batch({
-            "doc_id": pa.concat_arrays([part.column("doc_id").cast(pa.int64()), pa.nulls(len(found), pa.int64())]),
-            "node": np.concatenate([set_ids(values, sizes), found.astype(np.int64)]),
-            "size": np.concatenate([sizes, seen]).astype(np.int64),
-            "gram": np.arange(n + len(found)) >= n, **marks,
+            "doc_id": part.column("doc_id").cast(pa.int64()), "node": set_ids(values, sizes), "size": sizes.astype(np.int64),
+            "gram": np.zeros(len(part), bool), **set_marks(values, sizes), "wide": wide_marks(values, doc, sizes),
         })
+        held.append(values)
+        n += len(part)
+        if sum(map(len, held)) >= COUNTED:
+            yield _frequent(np.concatenate(held), n)
+            held, n = [], 0
+    if held:
+        yield _frequent(np.concatenate(held), n)
+
+
+def _frequent(values: np.ndarray, n: int) -> pa.RecordBatch:
+    """The n-grams that many of `n` documents hold, as rows of `_profiles`."""
+    found, seen = np.unique(values, return_counts=True)
+    often = seen >= max(3, FREQUENT_SHARE * n)
+    found, seen = found[often].astype(np.int64), seen[often].astype(np.int64)
+    none = pa.nulls(len(found), pa.int64())
+    return pa.record_batch({"doc_id": none, "node": found, "size": seen, "gram": np.ones(len(found), bool), **dict.fromkeys(MARKS, none), "wide": pa.nulls(len(found), pa.binary())})
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -130,10 +159,32 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.record_batch({"node": set_ids(values, sizes), "grams": grams})
 
 
+def _allowed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Those pairs (a, b) that can be similar by their wide marks."""
+    for part in batches:
+        total = part.column("size_a").to_numpy() + part.column("size_b").to_numpy()
+        one, other = part.column("wide_a"), part.column("wide_b")
+        lengths = np.stack([pc.binary_length(one).to_numpy(), pc.binary_length(other).to_numpy()], axis=1)
+        keep = np.ones(len(part), bool)
+        for x, y in np.unique(lengths, axis=0):
+            if x and y:
+                rows = np.flatnonzero((lengths == (x, y)).all(axis=1))
+                differing = np.bitwise_count(_folded(one.take(rows), min(x, y)) ^ _folded(other.take(rows), min(x, y))).sum(axis=1, dtype=np.int64)
+                keep[rows] = (total[rows] - differing) * (100 + percent) >= 2 * percent * total[rows]
+        yield part.select(["a", "b"]).filter(pa.array(keep))
+
+
+def _folded(marks: pa.Array, length: int) -> np.ndarray:
+    """Marks of equal length, brought to `length` bytes: classes that are one class there are put together."""
+    data = np.frombuffer(b"".join(marks.to_pylist()), np.uint8)
+    return np.bitwise_xor.reduce(data.reshape(len(marks), -1, length), axis=1)
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, marks: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose whole sets reach the similarity; only where the marks allow it are these looked at."""
-    one, other = (marks.select(F.col("node").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("size", *MARKS))) for k in "ab")
-    pairs = stored(pairs.join(one, "a").join(other, "b").where(_close(percent)).select("a", "b"), "pairs")
+    one, other = (marks.select(F.col("node").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("size", *MARKS, "wide"))) for k in "ab")
+    close = pairs.join(one, "a").join(other, "b").where(_close(percent)).select("a", "b", "size_a", "size_b", "wide_a", "wide_b")
+    pairs = stored(close.mapInArrow(partial(_allowed, percent=percent), "a long, b long"), "pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     chosen = profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = stored(docs.join(sent_if_small(stored(chosen.select("doc_id"), "chosen")), "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), "node long, grams array<long>"), "sets")
@@ -152,22 +203,22 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     are linked with nothing. An empty table gives an empty result. Other columns are ignored.
     """
     docs = text_columns(docs, key, text)
-    seen = stored(docs.mapInArrow(partial(_profiles, width=width), "doc_id long, node long, size long, gram boolean, " + ", ".join(f"{m} long" for m in MARKS)), "profiles")
-    profiles = seen.where("not gram").drop("gram", *MARKS)
-    marks = stored(seen.where("not gram and size > 0").groupBy("node").agg(*(F.first(m).alias(m) for m in ("size", *MARKS))), "marks")
+    seen = stored(docs.mapInArrow(partial(_profiles, width=width), "doc_id long, node long, size long, gram boolean, " + ", ".join(f"{m} long" for m in MARKS) + ", wide binary"), "profiles")
+    profiles = seen.where("not gram").drop("gram", *MARKS, "wide")
+    marks = stored(seen.where("not gram and size > 0").groupBy("node").agg(*(F.first(m).alias(m) for m in ("size", *MARKS, "wide"))), "marks")
     least = FREQUENT_SHARE * profiles.count()
     frequent = np.array([r[0] for r in seen.where("gram").groupBy("node").agg(F.sum("size").alias("n")).where(F.col("n") >= least).select("node").toLocalIterator()], np.int64)
 
     entries = docs.mapInArrow(partial(_prefixes, width=width, percent=percent, frequent=np.sort(frequent).astype(np.uint64)), "gram long, node long, size int")
     same = Window.partitionBy("gram")
-    postings = stored(entries.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi")).where("lo <> hi").drop("hi"), "postings")
+    postings = stored(entries.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi")).where("lo <> hi").drop("hi").distinct(), "postings")
 
     # A first, rough grouping: pairs that share a tenth of their prefixes with the smallest document.
     stars = postings.where("node <> lo").groupBy("lo", "node", "size").agg(F.count("*").alias("n")).where(f"1000 * n >= {100 - percent} * size")
     stars = _similar(stars.select(F.col("lo").alias("a"), F.col("node").alias("b")), docs, profiles, marks, width, percent)
-    apart = _apart(postings, connected_components(stars), marks)
+    apart = _apart(postings, connected_components(stars))
     links = stars.union(_similar(_with_hubs(apart, percent), docs, profiles, marks, width, percent))
-    apart = _apart(postings, connected_components(links), marks)
+    apart = _apart(postings, connected_components(links))
     groups = connected_components(links.union(_similar(_all_pairs(apart, percent), docs, profiles, marks, width, percent)))
 
     named = profiles.join(groups, "node", "left").select("doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("component"))
@@ -183,39 +234,41 @@ def first_of_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     return docs.join(sent_if_small(behind), docs[key] == F.col("__key"), "left_anti")
 
 
-def _apart(postings: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
-    """The entries of n-grams that documents of different groups share, with each document's marks."""
-    entries = postings.select("gram", "node", "size").distinct().join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of n-grams that documents of different groups share."""
+    entries = postings.select("gram", "node", "size").join(sent_if_small(stored(groups, "groups")), "node", "left").withColumn("component", F.coalesce("component", "node"))
     same = Window.partitionBy("gram")
-    differing = entries.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi"), F.count("*").over(same).alias("sharing")).where("lo <> hi").drop("lo", "hi")
-    return stored(differing.join(marks.drop("size"), "node"), "entries")
+    differing = entries.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi"), F.count("*").over(same).alias("sharing"))
+    return stored(differing.where("lo <> hi").drop("lo", "hi"), "entries")
 
 
 def _close(percent: int) -> str:
     """Whether documents a and b can be similar by the sizes and marks of their sets."""
     # Sets that differ in at least d n-grams share at most half of what is left of both.
     differing = " + ".join(f"bit_count({m}_a ^ {m}_b)" for m in MARKS)
-    return (f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
-            f" and (size_a + size_b - ({differing})) * {100 + percent} >= {2 * percent} * (size_a + size_b)")
+    return f"{_sized(percent)} and (size_a + size_b - ({differing})) * {100 + percent} >= {2 * percent} * (size_a + size_b)"
+
+
+def _sized(percent: int) -> str:
+    return f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
 
 
 def _side(entries: DataFrame, k: str) -> DataFrame:
-    return entries.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "component", *MARKS)))
+    return entries.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "component")))
 
 
 def _with_hubs(entries: DataFrame, percent: int) -> DataFrame:
     """Each document with HUBS others of each n-gram that many share."""
     entries = entries.where(F.col("sharing") > 2 * HUBS)
-    one = F.struct("node", "size", "component", *MARKS)
-    hubs = F.array(*(F.min_by(one, F.xxhash64("node", F.lit(i))) for i in range(HUBS)))
+    hubs = F.array(*(F.min_by(F.struct("node", "size", "component"), F.xxhash64("node", F.lit(i))) for i in range(HUBS)))
     hubs = entries.groupBy("gram").agg(hubs.alias("hubs")).select("gram", F.inline(F.array_distinct("hubs")))
-    pairs = _side(entries, "a").join(_side(hubs, "b"), "gram").where("component_a <> component_b").where(_close(percent))
+    pairs = _side(entries, "a").join(_side(hubs, "b"), "gram").where("component_a <> component_b").where(_sized(percent))
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different groups that can still be similar by what their prefixes share."""
-    shared = _side(entries, "a").join(_side(entries, "b"), "gram").where("component_a <> component_b and node_a < node_b").where(_close(percent)).groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("n"))
+    shared = _side(entries, "a").join(_side(entries, "b"), "gram").where("component_a <> component_b and node_a < node_b").where(_sized(percent)).groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("n"))
     # Entries after the prefixes: a set of n has ceil(percent * n / 100) - 1 of them.
     left = f"greatest(ceil({percent} * size_a / 100), ceil({percent} * size_b / 100)) - 1"
     return shared.where(f"(n + {left}) * {100 + percent} >= {percent} * (size_a + size_b)").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sportmeter.llm.ngram_join import set_marks
+from sportmeter.llm.ngram_join import _allowed, set_marks, wide_marks
 from sportmeter.llm.pieces import codec, read_model
 from sportmeter.llm.quality_rules import token_entropy
 from sportmeter.llm.textstats import TextStats
@@ -71,3 +71,13 @@ def test_set_marks_never_differ_in_more_places_than_the_sets():
         for b, y in enumerate(sets):
             differing = int(np.bitwise_count(marks[a] ^ marks[b]).sum())
             assert differing <= len(x ^ y) and (len(x ^ y) - differing) % 2 == 0
+
+
+def test_wide_marks_rule_out_large_sets_that_share_half_and_no_similar_ones():
+    pool = np.random.default_rng(5).permutation(np.arange(1, 40_001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    for size in (300, 1000, 2800, 9000):
+        sets = [pool[:size], pool[size // 2:size // 2 + size], pool[size // 8:size // 8 + size]]
+        sizes = np.full(3, size)
+        wide = wide_marks(np.concatenate(sets), np.repeat(np.arange(3), size), sizes)
+        pairs = pa.record_batch({"a": [0, 0], "b": [1, 2], "size_a": sizes[:2], "size_b": sizes[:2], "wide_a": wide.take(pa.array([0, 0])), "wide_b": wide.take(pa.array([1, 2]))})
+        assert [p.column("b").to_pylist() for p in _allowed(iter([pairs]), 75)] == [[2]]
