@@ -166,3 +166,19 @@ def test_stream_settings_leave_the_session_unchanged(spark, data_root, tmp_path)
     stream_jobs.stream_access_totals(spark, os.path.join(data_root, "sf0.001"), root=str(tmp_path / "s")).count()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store
+
+
+def dealt_out(spark, root: str) -> bool:
+    """Was a batch's part of the activity log written by more tasks than the session has shuffle partitions?"""
+    log = spark.read.parquet(TopicPaths(root, "activities").log).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1))
+    return log.distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_large_batch_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sportmeter.sources.tables.TASK_BYTES", 200)
+    at = dt.datetime(2022, 8, 1, tzinfo=dt.timezone.utc)
+    source, root = str(tmp_path / "topic"), str(tmp_path / "run")
+    envelope(spark, "activities", [(activity(i, "A", "steps", [i]), 0, i // 2, at) for i in range(80)]).coalesce(1).write.parquet(source)
+    start_ingest(message_stream(spark, source, "activities"), "activities", root, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r["kafka_offset"] for r in spark.read.parquet(TopicPaths(root, "activities").log).collect()) == list(range(40))
+    assert dealt_out(spark, root)
