@@ -182,3 +182,14 @@ def test_a_large_batch_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     start_ingest(message_stream(spark, source, "activities"), "activities", root, str(tmp_path / "checkpoint")).awaitTermination()
     assert sorted(r["kafka_offset"] for r in spark.read.parquet(TopicPaths(root, "activities").log).collect()) == list(range(40))
     assert dealt_out(spark, root)
+
+
+def test_the_daily_run_deals_large_days_to_more_tasks(spark, data_root, tmp_path, monkeypatch):
+    folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "large")
+    expected = spark_rows(refresh.daily_refresh(spark, folder, str(tmp_path / "small")))
+    monkeypatch.setattr("sportmeter.sources.tables.TASK_BYTES", 20_000)
+    assert spark_rows(refresh.daily_refresh(spark, folder, root)) == expected
+    current = [spark.read.parquet(os.path.join(tmp_path, run, "current", "activities")) for run in ("small", "large")]
+    assert spark_rows(current[0]) == spark_rows(current[1])
+    tasks = current[1].select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
