@@ -193,3 +193,10 @@ def test_the_daily_run_deals_large_days_to_more_tasks(spark, data_root, tmp_path
     assert spark_rows(current[0]) == spark_rows(current[1])
     tasks = current[1].select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_index_stream_deals_large_batches_to_more_tasks(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("sportmeter.sources.tables.TASK_BYTES", 20_000)
+    folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "index")
+    assert spark_rows(stream_jobs.daily_index_stream(spark, folder, root)) == spark_rows(jobs.activity_index_daily(spark, folder))
+    assert dealt_out(spark, root)
