@@ -200,3 +200,11 @@ def test_the_index_stream_deals_large_batches_to_more_tasks(spark, data_root, tm
     folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "index")
     assert spark_rows(stream_jobs.daily_index_stream(spark, folder, root)) == spark_rows(jobs.activity_index_daily(spark, folder))
     assert dealt_out(spark, root)
+
+
+def test_daily_totals_deal_large_batches_to_more_tasks(spark, data_root, tmp_path, monkeypatch):
+    folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "totals")
+    expected = spark_rows(stream_jobs.stream_daily_totals(spark, folder, str(tmp_path / "small")))
+    monkeypatch.setattr("sportmeter.sources.tables.TASK_BYTES", 20_000)
+    assert spark_rows(stream_jobs.stream_daily_totals(spark, folder, root)) == expected
+    assert dealt_out(spark, root)
