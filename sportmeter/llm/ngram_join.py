@@ -40,9 +40,9 @@ from sportmeter.llm.textbytes import Words, mix, order_within, ranges, slices, u
 
 #: An n-gram in this share of all documents is ordered after the rarer ones. So at most
 #: (mean set size / share) n-grams are, whatever the number of documents.
-FREQUENT_SHARE = 0.0005
+FREQUENT_SHARE = 0.0003
 #: N-grams are counted over so many entries at a time.
-COUNTED = 1 << 21
+COUNTED = 1 << 22
 #: Before all pairs, documents are compared with so many others of each n-gram that over twice as many share.
 HUBS = 8
 MARKS = tuple(f"marks_{i}" for i in range(8))
@@ -116,19 +116,22 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         held.append(values)
         n += len(part)
         if sum(map(len, held)) >= COUNTED:
-            yield _frequent(np.concatenate(held), n)
+            held = np.concatenate(held)
+            yield _frequent(held, n)
             held, n = [], 0
     if held:
-        yield _frequent(np.concatenate(held), n)
+        held = np.concatenate(held)
+        yield _frequent(held, n)
 
 
 def _frequent(values: np.ndarray, n: int) -> pa.RecordBatch:
     """The n-grams that many of `n` documents hold, as rows of `_profiles`."""
-    found, seen = np.unique(values, return_counts=True)
-    often = seen >= max(3, FREQUENT_SHARE * n)
-    found, seen = found[often].astype(np.int64), seen[often].astype(np.int64)
+    values.sort()
+    least = max(3, int(np.ceil(FREQUENT_SHARE * n)))
+    found = np.unique(values[least - 1:][values[least - 1:] == values[:max(len(values) - least + 1, 0)]])
+    seen = np.searchsorted(values, found, "right") - np.searchsorted(values, found)
     none = pa.nulls(len(found), pa.int64())
-    return pa.record_batch({"doc_id": none, "node": found, "size": seen, "gram": np.ones(len(found), bool), **dict.fromkeys(MARKS, none), "wide": pa.nulls(len(found), pa.binary())})
+    return pa.record_batch({"doc_id": none, "node": found.astype(np.int64), "size": seen, "gram": np.ones(len(found), bool), **dict.fromkeys(MARKS, none), "wide": pa.nulls(len(found), pa.binary())})
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sportmeter.llm.ngram_join import _allowed, set_marks, wide_marks
+from sportmeter.llm.ngram_join import _allowed, _profiles, set_marks, wide_marks
 from sportmeter.llm.pieces import codec, read_model
 from sportmeter.llm.quality_rules import token_entropy
 from sportmeter.llm.textstats import TextStats
@@ -81,3 +81,9 @@ def test_wide_marks_rule_out_large_sets_that_share_half_and_no_similar_ones():
         wide = wide_marks(np.concatenate(sets), np.repeat(np.arange(3), size), sizes)
         pairs = pa.record_batch({"a": [0, 0], "b": [1, 2], "size_a": sizes[:2], "size_b": sizes[:2], "wide_a": wide.take(pa.array([0, 0])), "wide_b": wide.take(pa.array([1, 2]))})
         assert [p.column("b").to_pylist() for p in _allowed(iter([pairs]), 75)] == [[2]]
+
+
+def test_n_grams_are_counted_over_more_than_one_slice_of_texts():
+    texts = ["one two three four five " + " ".join(f"{i}x{n}" for n in range(150_000)) for i in range(3)]
+    rows = list(_profiles(iter([pa.record_batch({"doc_id": [0, 1, 2], "text": texts})]), 5))
+    assert len(rows) > 2 and sum(sum(r.column("gram").to_pylist()) for r in rows) == 1
