@@ -184,6 +184,18 @@ def test_a_large_batch_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     assert dealt_out(spark, root)
 
 
+def test_a_large_file_is_decoded_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sportmeter.sources.tables.TASK_BYTES", 200)
+    at = dt.datetime(2022, 8, 1, tzinfo=dt.timezone.utc)
+    source, root = str(tmp_path / "topic"), str(tmp_path / "run")
+    # Malformed messages, made up for the test: rejects are stored by the tasks that decode them.
+    envelope(spark, "activities", [("{" + "x" * 50, 0, i, at) for i in range(80)]).coalesce(1).write.parquet(source)
+    start_ingest(message_stream(spark, source, "activities"), "activities", root, str(tmp_path / "checkpoint")).awaitTermination()
+    rejects = spark.read.parquet(TopicPaths(root, "activities").rejects)
+    assert sorted(r["kafka_offset"] for r in rejects.collect()) == list(range(80))
+    assert rejects.select(F.input_file_name()).distinct().count() > 10
+
+
 def test_the_daily_run_deals_large_days_to_more_tasks(spark, data_root, tmp_path, monkeypatch):
     folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "large")
     expected = spark_rows(refresh.daily_refresh(spark, folder, str(tmp_path / "small")))
