@@ -9,11 +9,13 @@ similar pair is computed:
   each, in any order common to all documents. Only those entries are multiplied. N-grams that a
   fixed share of all documents holds come last in that order, the rest go by hash, so a passage that
   many documents share meets in few products.
-* The product is taken in blocks of n-grams, one for each shuffle partition. The shared counts add up over
-  the blocks, and a pair that cannot reach its bound with what is left of either set is discarded.
+* The product is taken in blocks of n-grams, one for each shuffle partition. Two sets share no more than what
+  either holds from the first shared n-gram on. An entry behind so many n-grams of its own document that the
+  rest cannot reach the bound is therefore not multiplied.
 * Groups of thousands of near copies would still give all their pairs. So each entry is first
-  compared with the smallest document of its n-gram only, then with others chosen by hash; this joins such
-  groups in linear time, and the full product is then taken between different groups alone.
+  compared with the document that has the fewest other n-grams before this one, which is the least edited copy, then
+  with one more chosen by hash; this joins such groups in linear time, and the full product is then taken
+  between different groups alone.
 
 * A set has marks, one for each class of n-grams: whether it holds an odd number of them. Where the marks
   of two sets differ, so do the sets, which bounds how much they share. There are 512 for every set and, for
@@ -31,7 +33,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sportmeter.llm.components import connected_components
@@ -41,10 +43,12 @@ from sportmeter.llm.textbytes import Words, mix, order_within, ranges, slices, u
 #: An n-gram in this share of all documents is ordered after the rarer ones. So at most
 #: (mean set size / share) n-grams are, whatever the number of documents.
 FREQUENT_SHARE = 0.0003
+#: Sets are made for so many bytes of text at once, each of which takes sixty times as much memory.
+PART_BYTES = 512 << 10
 #: N-grams are counted over so many entries at a time.
 COUNTED = 1 << 22
-#: Before all pairs, documents are compared with so many others of each n-gram that over twice as many share.
-HUBS = 8
+#: Before all pairs, documents are compared with two others of each n-gram that more than so many share.
+FEW = 4
 MARKS = tuple(f"marks_{i}" for i in range(8))
 #: Most marks of a set besides those.
 WIDEST = 1 << 14
@@ -107,7 +111,7 @@ def wide_marks(values: np.ndarray, doc: np.ndarray, sizes: np.ndarray) -> pa.Arr
 def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and a row for each n-gram that is frequent among those counted together."""
     held, n = [], 0
-    for part in slices(batches):
+    for part in slices(batches, limit=PART_BYTES):
         values, doc, sizes = gram_sets(part.column("text"), width)
         yield pa.record_batch({
             "doc_id": part.column("doc_id").cast(pa.int64()), "node": set_ids(values, sizes), "size": sizes.astype(np.int64),
@@ -135,9 +139,12 @@ def _frequent(values: np.ndarray, n: int) -> pa.RecordBatch:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(gram, node, size) of the entries that a similar pair must share; equal sets once in a task."""
+    """(gram, node, size, rest) of the entries that a similar pair must share; equal sets once in a task.
+
+    `rest` is the number of the set's n-grams from this one on.
+    """
     done = np.zeros(0, np.int64)
-    for part in slices(batches):
+    for part in slices(batches, limit=PART_BYTES):
         values, doc, sizes = gram_sets(part.column("text"), width)
         nodes = set_ids(values, sizes)
         fresh = np.zeros(len(nodes), bool)
@@ -148,7 +155,8 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
         order = order_within(doc, values | (late.astype(np.uint64) << np.uint64(63)))
         keep = np.where(fresh, prefix_length(sizes, percent), 0)
         at = order[ranges(np.cumsum(sizes) - sizes, keep)]
-        yield pa.record_batch({"gram": values[at].astype(np.int64), "node": np.repeat(nodes, keep), "size": np.repeat(sizes, keep).astype(np.int32)})
+        rest = np.repeat(sizes, keep) - ranges(np.zeros_like(keep), keep)
+        yield pa.record_batch({"gram": values[at].astype(np.int64), "node": np.repeat(nodes, keep), "size": np.repeat(sizes, keep).astype(np.int32), "rest": rest.astype(np.int32)})
 
 
 def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -156,7 +164,7 @@ def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
+    for part in slices(batches, limit=PART_BYTES):
         values, _, sizes = gram_sets(part.column("text"), width)
         grams = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values.astype(np.int64)))
         yield pa.record_batch({"node": set_ids(values, sizes), "grams": grams})
@@ -212,13 +220,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     least = FREQUENT_SHARE * profiles.count()
     frequent = np.array([r[0] for r in seen.where("gram").groupBy("node").agg(F.sum("size").alias("n")).where(F.col("n") >= least).select("node").toLocalIterator()], np.int64)
 
-    entries = docs.mapInArrow(partial(_prefixes, width=width, percent=percent, frequent=np.sort(frequent).astype(np.uint64)), "gram long, node long, size int")
+    entries = docs.mapInArrow(partial(_prefixes, width=width, percent=percent, frequent=np.sort(frequent).astype(np.uint64)), "gram long, node long, size int, rest int")
     same = Window.partitionBy("gram")
-    postings = stored(entries.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi")).where("lo <> hi").drop("hi").distinct(), "postings")
+    shared = entries.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi"), F.min(_centre()).over(same)["node"].alias("centre"))
+    postings = stored(shared.where("lo <> hi").drop("lo", "hi").distinct(), "postings")
 
-    # A first, rough grouping: pairs that share a tenth of their prefixes with the smallest document.
-    stars = postings.where("node <> lo").groupBy("lo", "node", "size").agg(F.count("*").alias("n")).where(f"1000 * n >= {100 - percent} * size")
-    stars = _similar(stars.select(F.col("lo").alias("a"), F.col("node").alias("b")), docs, profiles, marks, width, percent)
+    # A first, rough grouping: pairs that share a tenth of their prefixes with the centre of an n-gram.
+    stars = postings.where("node <> centre").groupBy("centre", "node", "size").agg(F.count("*").alias("n")).where(f"1000 * n >= {100 - percent} * size")
+    stars = _similar(stars.select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), docs, profiles, marks, width, percent)
     apart = _apart(postings, connected_components(stars))
     links = stars.union(_similar(_with_hubs(apart, percent), docs, profiles, marks, width, percent))
     apart = _apart(postings, connected_components(links))
@@ -239,7 +248,7 @@ def first_of_groups(docs: DataFrame, width: int = 5, percent: int = 75, key: str
 
 def _apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """The entries of n-grams that documents of different groups share."""
-    entries = postings.select("gram", "node", "size").join(sent_if_small(stored(groups, "groups")), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    entries = postings.select("gram", "node", "size", "rest").join(sent_if_small(stored(groups, "groups")), "node", "left").withColumn("component", F.coalesce("component", "node"))
     same = Window.partitionBy("gram")
     differing = entries.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi"), F.count("*").over(same).alias("sharing"))
     return stored(differing.where("lo <> hi").drop("lo", "hi"), "entries")
@@ -256,22 +265,31 @@ def _sized(percent: int) -> str:
     return f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
 
 
-def _side(entries: DataFrame, k: str) -> DataFrame:
-    return entries.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "component")))
+def _centre() -> Column:
+    """Sorts the documents of an n-gram by the share of their sets that comes before it."""
+    return F.struct((1 - F.col("rest") / F.col("size")).alias("before"), "node")
+
+
+def _reachable(percent: int) -> str:
+    """Whether documents a and b can be similar if this is the first n-gram that they share."""
+    return f"least(rest_a, rest_b) * {100 + percent} >= {percent} * (size_a + size_b)"
+
+
+def _pairs(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different groups that can be similar by an n-gram of both tables."""
+    one, other = (df.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "rest", "component"))) for df, k in ((entries, "a"), (others, "b")))
+    return one.join(other, "gram").where("component_a <> component_b").where(_reachable(percent))
 
 
 def _with_hubs(entries: DataFrame, percent: int) -> DataFrame:
-    """Each document with HUBS others of each n-gram that many share."""
-    entries = entries.where(F.col("sharing") > 2 * HUBS)
-    hubs = F.array(*(F.min_by(F.struct("node", "size", "component"), F.xxhash64("node", F.lit(i))) for i in range(HUBS)))
-    hubs = entries.groupBy("gram").agg(hubs.alias("hubs")).select("gram", F.inline(F.array_distinct("hubs")))
-    pairs = _side(entries, "a").join(_side(hubs, "b"), "gram").where("component_a <> component_b").where(_sized(percent))
+    """Each document with two others of each n-gram that many share: its centre and one chosen by hash."""
+    entries = entries.where(F.col("sharing") > FEW)
+    row = F.struct("node", "size", "rest", "component")
+    hubs = entries.groupBy("gram").agg(F.array(F.min_by(row, _centre()), F.min_by(row, F.xxhash64("node"))).alias("hubs"))
+    pairs = _pairs(entries, hubs.select("gram", F.inline(F.array_distinct("hubs"))), percent)
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in different groups that can still be similar by what their prefixes share."""
-    shared = _side(entries, "a").join(_side(entries, "b"), "gram").where("component_a <> component_b and node_a < node_b").where(_sized(percent)).groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("n"))
-    # Entries after the prefixes: a set of n has ceil(percent * n / 100) - 1 of them.
-    left = f"greatest(ceil({percent} * size_a / 100), ceil({percent} * size_b / 100)) - 1"
-    return shared.where(f"(n + {left}) * {100 + percent} >= {percent} * (size_a + size_b)").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    """All pairs of documents in different groups that can be similar."""
+    return _pairs(entries, entries, percent).where("node_a < node_b").select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
