@@ -220,3 +220,15 @@ def test_daily_totals_deal_large_batches_to_more_tasks(spark, data_root, tmp_pat
     monkeypatch.setattr("sportmeter.sources.tables.TASK_BYTES", 20_000)
     assert spark_rows(stream_jobs.stream_daily_totals(spark, folder, root)) == expected
     assert dealt_out(spark, root)
+
+
+def test_daily_totals_decode_a_large_file_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sportmeter.sources.tables.TASK_BYTES", 400)
+    at = dt.datetime(2022, 8, 1, tzinfo=dt.timezone.utc)
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
+    # Every second message is malformed, made up for the test: rejects are stored by the tasks that decode them.
+    rows = [(activity(i, "A", "steps", [i]) if i % 2 else "{" + "x" * 50, 0, i, at) for i in range(40)]
+    envelope(spark, "activities", rows).coalesce(1).write.parquet(os.path.join(folder, "activity_messages.parquet"))
+    totals = stream_jobs.stream_daily_totals(spark, folder, root).collect()
+    assert [(r["region"], r["documents"], r["total_quantity"]) for r in totals] == [("A", 20, 400)]
+    assert spark.read.parquet(TopicPaths(root, "activities").rejects).select(F.input_file_name()).distinct().count() > 5
