@@ -46,6 +46,15 @@ def test_similar_groups_equal_all_pairs(spark):
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, components(len(sets), links), strict=True))}
 
 
+def test_documents_meet_only_where_a_similarity_can_be_reached(spark):
+    def pairs(rest: int) -> int:
+        entries = [(1, node, 100, rest, node, 40) for node in range(40)]
+        return ngram_join._all_pairs(spark.createDataFrame(entries, "gram long, node long, size int, rest int, component long, sharing long"), 75).count()
+
+    # Two sets of 100 n-grams are similar from 86 shared ones on.
+    assert (pairs(85), pairs(86)) == (0, 40 * 39 // 2)
+
+
 def near(a: list[str], b: list[str]) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
