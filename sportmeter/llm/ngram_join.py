@@ -16,6 +16,8 @@ similar pair is computed:
   compared with the document that has the fewest other n-grams before this one, which is the least edited copy, then
   with one more chosen by hash; this joins such groups in linear time, and the full product is then taken
   between different groups alone.
+* Documents that are alike but not similar share many n-grams. Each entry knows a few n-grams before it that its
+  document also shares, so two documents that have met in one of them are not paired once more.
 
 * A set has marks, one for each class of n-grams: whether it holds an odd number of them. Where the marks
   of two sets differ, so do the sets, which bounds how much they share. There are 512 for every set and, for
@@ -49,6 +51,8 @@ PART_BYTES = 512 << 10
 COUNTED = 1 << 22
 #: Before all pairs, documents are compared with two others of each n-gram that more than so many share.
 FEW = 4
+#: Shared n-grams before an entry that are compared to see whether two documents have met already.
+BEFORE = 4
 MARKS = tuple(f"marks_{i}" for i in range(8))
 #: Most marks of a set besides those.
 WIDEST = 1 << 14
@@ -276,9 +280,14 @@ def _reachable(percent: int) -> str:
 
 
 def _pairs(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in different groups that can be similar by an n-gram of both tables."""
-    one, other = (df.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "rest", "component"))) for df, k in ((entries, "a"), (others, "b")))
-    return one.join(other, "gram").where("component_a <> component_b").where(_reachable(percent))
+    """Pairs of documents in different groups that can be similar by an n-gram of both tables.
+
+    With a column `before` in both, those that have an n-gram in common there are left out.
+    """
+    columns = ["node", "size", "rest", "component", *(["before"] if "before" in entries.columns else [])]
+    one, other = (df.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in columns)) for df, k in ((entries, "a"), (others, "b")))
+    pairs = one.join(other, "gram").where("component_a <> component_b").where(_reachable(percent))
+    return pairs.where("not arrays_overlap(before_a, before_b)") if "before" in columns else pairs
 
 
 def _with_hubs(entries: DataFrame, percent: int) -> DataFrame:
@@ -292,4 +301,7 @@ def _with_hubs(entries: DataFrame, percent: int) -> DataFrame:
 
 def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """All pairs of documents in different groups that can be similar."""
+    # The first n-gram that two documents share has no shared one before it, so each pair is found there.
+    earlier = Window.partitionBy("node").orderBy(F.desc("rest")).rowsBetween(-BEFORE, -1)
+    entries = entries.withColumn("before", F.collect_list("gram").over(earlier))
     return _pairs(entries, entries, percent).where("node_a < node_b").select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()

@@ -55,6 +55,17 @@ def test_documents_meet_only_where_a_similarity_can_be_reached(spark):
     assert (pairs(85), pairs(86)) == (0, 40 * 39 // 2)
 
 
+def test_documents_that_share_many_ngrams_are_paired_once(spark, monkeypatch):
+    made = []
+    join = ngram_join._pairs
+    monkeypatch.setattr(ngram_join, "_pairs", lambda *given: made.append(join(*given)) or made[-1])
+    # Each of 20 documents lacks one of 12 n-grams that the others share.
+    entries = [(gram, node, 100, 100 - gram, node, 20) for node in range(20) for gram in range(12) if gram != node % 12]
+    pairs = ngram_join._all_pairs(spark.createDataFrame(entries, "gram long, node long, size int, rest int, component long, sharing long"), 75)
+    assert pairs.count() == 20 * 19 // 2
+    assert made[0].where("node_a < node_b").count() == 20 * 19 // 2
+
+
 def near(a: list[str], b: list[str]) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
