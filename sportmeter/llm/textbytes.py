@@ -61,15 +61,21 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds at most `limit` bytes of text, or a single longer text."""
+    """Cut batches so that each part holds at most `limit` bytes of text, or a single longer text.
+
+    Parts are copies, so that a batch can go before the next one is read, and Arrow gives back what it keeps
+    of it: worker processes live on after their tasks, beside whatever needs the memory then.
+    """
     for batch in batches:
         sizes = batch.column(column).cast(pa.large_string()).fill_null("")
         ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:sizes.offset + len(sizes) + 1] if len(sizes) else []
         start = 0
         while start < len(batch):
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, side="right")) - 1)
-            yield batch.slice(start, stop - start)
+            yield batch.take(pa.array(np.arange(start, stop)))
             start = stop
+        del batch, sizes, ends
+        pa.default_memory_pool().release_unused()
 
 
 class Words:

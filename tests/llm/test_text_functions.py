@@ -12,6 +12,7 @@ import pytest
 from sportmeter.llm.ngram_join import _allowed, _profiles, set_marks, wide_marks
 from sportmeter.llm.pieces import codec, read_model
 from sportmeter.llm.quality_rules import token_entropy
+from sportmeter.llm.textbytes import slices
 from sportmeter.llm.textstats import TextStats
 
 ODD = [None, "", " ", "\n\n", "a\na", "é é\té\n\né é\té", "  a   b ", "日本語の長い文章です。", "x▁y", "\x00a\x00", "a" * 300, "12345", "<s> <unk> <0x41>", "😀😀"]
@@ -87,3 +88,12 @@ def test_n_grams_are_counted_over_more_than_one_slice_of_texts():
     texts = ["one two three four five " + " ".join(f"{i}x{n}" for n in range(150_000)) for i in range(3)]
     rows = list(_profiles(iter([pa.record_batch({"doc_id": [0, 1, 2], "text": texts})]), 5))
     assert len(rows) > 2 and sum(sum(r.column("gram").to_pylist()) for r in rows) == 1
+
+
+def test_a_part_of_a_batch_does_not_keep_the_batch():
+    before, sizes = pa.total_allocated_bytes(), []
+    for part in slices(iter([pa.record_batch({"text": ["x" * 10_000] * 100})]), limit=100_000):
+        sizes.append(len(part))
+    assert sum(sizes) == 100 and len(sizes) == 10
+    assert part.column("text")[0].as_py() == "x" * 10_000
+    assert pa.total_allocated_bytes() - before < 300_000
