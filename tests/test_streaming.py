@@ -12,7 +12,7 @@ from compare import spark_rows
 from pyspark.sql import functions as F
 
 from sportmeter.plans import jobs, refresh
-from sportmeter.sources.tables import read_table
+from sportmeter.sources.tables import dealt_evenly, read_table
 from sportmeter.streaming import jobs as stream_jobs
 from sportmeter.streaming.ingest import TopicPaths, message_stream, read_rejects, start_ingest
 
@@ -232,3 +232,11 @@ def test_daily_totals_decode_a_large_file_by_many_tasks(spark, tmp_path, monkeyp
     totals = stream_jobs.stream_daily_totals(spark, folder, root).collect()
     assert [(r["region"], r["documents"], r["total_quantity"]) for r in totals] == [("A", 20, 400)]
     assert spark.read.parquet(TopicPaths(root, "activities").rejects).select(F.input_file_name()).distinct().count() > 5
+
+
+def test_messages_are_decoded_in_smaller_shares_than_rows_are_stored(spark, monkeypatch):
+    monkeypatch.setattr("sportmeter.sources.tables.TASK_BYTES", 1000)
+    messages = spark.createDataFrame([(i, "x" * 10) for i in range(80)], "id int, value string").coalesce(1)
+    dealt = dealt_evenly(messages, "value")
+    assert sorted(r["id"] for r in dealt.collect()) == list(range(80))
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 1
