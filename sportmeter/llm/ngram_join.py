@@ -46,9 +46,9 @@ from sportmeter.llm.textbytes import Words, mix, order_within, ranges, slices, u
 #: (mean set size / share) n-grams are, whatever the number of documents.
 FREQUENT_SHARE = 0.0003
 #: Sets are made for so many bytes of text at once, each of which takes sixty times as much memory.
-PART_BYTES = 512 << 10
+PART_BYTES = 256 << 10
 #: N-grams are counted over so many entries at a time.
-COUNTED = 1 << 22
+COUNTED = 1 << 20
 #: Before all pairs, documents are compared with two others of each n-gram that more than so many share.
 FEW = 4
 #: Shared n-grams before an entry that are compared to see whether two documents have met already.

@@ -22,12 +22,13 @@ from sportmeter.llm.store import text_columns
 from sportmeter.llm.textbytes import ranges, slices, span_hashes, sums_by, utf8
 
 #: Texts are tokenised in parts of so many bytes, each of which takes a hundred times as much memory.
-PART_BYTES = 512 << 10
+PART_BYTES = 256 << 10
 #: Stands for the mark of a space (U+2581) while matching; no UTF-8 text holds this byte.
 SPACE = 0xFF
 MARK = "▁".encode()
-#: Words whose tokens a task remembers; beyond that it starts afresh.
-REMEMBERED = 3 << 20
+#: Words whose tokens a worker process remembers; beyond that it starts afresh. It lives on after its tasks, beside
+#: whatever needs the memory then, and only frequent words are worth it.
+REMEMBERED = 1 << 18
 NONE = np.int64(2**62)
 #: Pieces are compared in steps of eight bytes, at most so many.
 EIGHTS = 7

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from sportmeter.llm.ngram_join import _allowed, _profiles, set_marks, wide_marks
-from sportmeter.llm.pieces import codec, read_model
+from sportmeter.llm.pieces import PieceCodec, codec, read_model
 from sportmeter.llm.quality_rules import token_entropy
 from sportmeter.llm.textbytes import slices
 from sportmeter.llm.textstats import TextStats
@@ -97,3 +97,11 @@ def test_a_part_of_a_batch_does_not_keep_the_batch():
     assert sum(sizes) == 100 and len(sizes) == 10
     assert part.column("text")[0].as_py() == "x" * 10_000
     assert pa.total_allocated_bytes() - before < 300_000
+
+
+def test_a_codec_remembers_a_bounded_number_of_words():
+    pieces = PieceCodec(read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    for part in range(10):
+        ids, counts = pieces.encode(pa.array([" ".join(f"w{i}" for i in range(part * 60_000, (part + 1) * 60_000))]))
+        assert len(ids) == counts[0] > 60_000
+    assert sum(x.nbytes for x in (pieces.known, pieces.known_at, pieces.known_counts, pieces.pool)) < 20_000_000
